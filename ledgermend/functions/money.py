@@ -22,16 +22,16 @@ def is_numeric_text(text: Column) -> Column:
 def to_money(text: Column) -> Column:
     """Numeric text to exact money; NULL for blank or non-numeric text."""
     t = F.trim(text)
-    return F.when(t.rlike(_NUMERIC), F.try_cast(t, MONEY.simpleString()))
+    return F.when(t.rlike(_NUMERIC), t.try_cast(MONEY.simpleString()))
 
 
 def to_money_number(text: Column) -> Column:
     """Like ``to_money`` but also accepts exponent notation, as JSON numbers may use it."""
     t = F.trim(text)
-    plain = F.when(t.rlike(_NUMERIC), F.try_cast(t, MONEY.simpleString()))
+    plain = F.when(t.rlike(_NUMERIC), t.try_cast(MONEY.simpleString()))
     expo = F.when(
         t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]+$"),
-        F.try_cast(F.try_cast(t, "decimal(38,10)"), MONEY.simpleString()),
+        t.try_cast("decimal(38,10)").try_cast(MONEY.simpleString()),
     )
     return F.coalesce(plain, expo)
 
@@ -46,7 +46,7 @@ def coerce_amount(text: Column) -> tuple[Column, Column]:
 def to_long(text: Column) -> Column:
     """Integer text (quoted or bare JSON integer) to bigint; NULL otherwise."""
     t = F.trim(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), F.try_cast(t, "bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
 def zero() -> Column:

@@ -197,9 +197,18 @@ def remaining_pot(amount: Column, profit_loss: Column) -> Column:
 class Detection:
     """The shared intermediate frames of one detection run over the raw tables."""
 
-    def __init__(self, log: DataFrame, history: DataFrame, users: DataFrame, results: DataFrame, window: TimeWindow):
+    def __init__(
+        self,
+        log: DataFrame,
+        history: DataFrame,
+        users: DataFrame,
+        results: DataFrame,
+        window: TimeWindow,
+        current: bool = False,
+    ):
+        """``current=True`` means ``log`` already holds one row per request id."""
         self.window = window
-        self.log = latest_versions(log)
+        self.log = log if current else latest_versions(log)
         self.history = history
         self.users = users
         self.results = results
