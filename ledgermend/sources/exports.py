@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgermend.functions.json import is_json_object
-from ledgermend.functions.money import is_blank, to_long, to_money_number
+from ledgermend.functions.money import is_blank, to_long, to_money, to_money_number
 from ledgermend.functions.time import parse_ntz
 
 # --- JSON arrays -------------------------------------------------------------------------------
@@ -143,17 +143,20 @@ def typed_log_exports(files: DataFrame) -> DataFrame:
     for cond, name in problems:
         reason = reason.when(F.coalesce(cond, F.lit(False)), F.lit(name))
 
-    return el.select(
-        "file_id",
-        "row_index",
-        "kind",
-        *[v.alias(k) for k, v in typed.items()],
-        F.trim(f("TRANSACTION_ID")).alias("transaction_id"),
-        f("GAME_TYPE").alias("game_type"),
-        f("TOURNAMENT_TYPE").alias("tournament_type"),
-        f("PAYLOAD").alias("payload"),
-        f("META_DATA").alias("meta_data"),
-        reason.alias("reason"),
+    return settle(
+        el,
+        [
+            F.col("file_id"),
+            F.col("row_index"),
+            F.col("kind"),
+            *[v.alias(k) for k, v in typed.items()],
+            F.trim(f("TRANSACTION_ID")).alias("transaction_id"),
+            f("GAME_TYPE").alias("game_type"),
+            f("TOURNAMENT_TYPE").alias("tournament_type"),
+            f("PAYLOAD").alias("payload"),
+            f("META_DATA").alias("meta_data"),
+            reason.alias("reason"),
+        ],
     )
 
 
@@ -242,49 +245,71 @@ def _cells(line: Column) -> Column:
     return F.transform(F.split(line, _CSV_SEPARATOR), unquote)
 
 
+# Every named sheet column, in one fixed order: output name -> normalised header name.
+SHEET_NAMES: dict[str, str] = {**SHEET_LONGS, **SHEET_AMOUNTS, **SHEET_TEXTS, **SHEET_DATES}
+
+
 def sheet_cells(files: DataFrame) -> DataFrame:
-    """One row per data line of every splash sheet: file_id, line_no, header (names), cells, layout.
+    """One row per data line of every splash sheet, its cells looked up by header name.
 
-    Lines whose cells are all empty are dropped. ``line_no`` is the physical 1-based line.
+    Columns: file_id, line_no (physical, 1-based; header = 1), layout, and one raw text column
+    per entry of ``SHEET_NAMES`` (NULL when the file has no such column or the cell is empty).
+    A file lacking a required amount column fails the job. Header positions are resolved once
+    per file, before the lines are exploded; lines whose cells are all empty are dropped.
     """
-    body = F.regexp_replace(F.col("body"), "^﻿", "")
-    lines = F.split(body, "\r?\n")
+    body = F.regexp_replace(F.col("body"), "^\ufeff", "")
+    first_line = F.regexp_extract(body, "^([^\\r\\n]*)", 1)
     header = F.transform(
-        _cells(F.get(lines, 0)),
+        _cells(first_line),
         lambda h: F.lower(F.regexp_replace(F.coalesce(h, F.lit("")), r"^#\s*", "")),
     )
-    staged = files.where(F.col("kind") == "splash_sheet").select(
-        "file_id", header.alias("header"), lines.alias("_lines")
-    )
-    exploded = staged.select(
-        "file_id",
-        "header",
-        F.posexplode(F.transform("_lines", _cells)).alias("_pos", "cells"),
-    )
-    data = exploded.where(F.col("_pos") > 0).select(
-        "file_id",
-        (F.col("_pos") + 1).cast("bigint").alias("line_no"),
-        "header",
-        "cells",
+    names = list(SHEET_NAMES.items())
+    positions = F.array(*[F.array_position(F.col("header"), F.lit(h)).cast("int") for _, h in names])
+    missing = F.array_compact(
+        F.array(*[F.when(~F.array_contains(F.col("header"), F.lit(n)), F.lit(n)) for n in REQUIRED_SHEET_AMOUNTS])
     )
-    non_empty = F.exists("cells", lambda c: c.isNotNull() & (c != F.lit("")))
+    # A file without a required amount column fails the job; the check sits in the per-file
+    # projection that every row depends on, so it cannot be pruned or pushed into the scan.
+    checked_positions = F.when(
+        F.size(missing) > 0,
+        F.raise_error(
+            F.concat(
+                F.lit("splash sheet file "),
+                F.col("file_id").cast("string"),
+                F.lit(" lacks amount column(s): "),
+                F.array_join(missing, ", "),
+            )
+        ).cast("array<int>"),
+    ).otherwise(positions)
     layout = (
         F.when(F.array_contains("header", "splash_drop"), "C")
         .when(F.array_contains("header", "splash total fees"), "B")
         .otherwise("A")
     )
-    return data.where(non_empty).withColumn("layout", layout)
-
-
-def cell(name: str) -> Column:
-    """The cell under header ``name`` in this file; NULL if the file has no such column or it is empty."""
-    pos = F.array_position(F.col("header"), F.lit(name))
-    value = F.get(F.col("cells"), (pos - 1).cast("int"))
-    return F.when((pos > 0) & (value != F.lit("")), value)
-
-
-def has_column(name: str) -> Column:
-    return F.array_position(F.col("header"), F.lit(name)) > 0
+    per_file = (
+        files.where(F.col("kind") == "splash_sheet")
+        .select("file_id", header.alias("header"), F.split(body, "\r?\n").alias("_lines"))
+        .select("file_id", checked_positions.alias("_pos"), layout.alias("layout"), "_lines")
+    )
+    exploded = per_file.select(
+        "file_id", "_pos", "layout",
+        F.posexplode(F.transform("_lines", _cells)).alias("_line", "cells"),
+    )
+    non_empty = F.exists("cells", lambda c: c.isNotNull() & (c != F.lit("")))
+    raw = F.transform(
+        F.col("_pos"),
+        lambda p: F.when(p > 0, F.get(F.col("cells"), p - 1)),
+    )
+    picked = exploded.where((F.col("_line") > 0) & non_empty).select(
+        "file_id",
+        (F.col("_line") + 1).cast("bigint").alias("line_no"),
+        "layout",
+        raw.alias("_raw"),
+    )
+    return picked.select(
+        "file_id", "line_no", "layout",
+        *[F.when(F.col("_raw")[i] != F.lit(""), F.col("_raw")[i]).alias(out) for i, (out, _) in enumerate(names)],
+    )
 
 
 def typed_sheets(files: DataFrame, blank_amount_is_zero: bool) -> DataFrame:
@@ -292,57 +317,42 @@ def typed_sheets(files: DataFrame, blank_amount_is_zero: bool) -> DataFrame:
 
     Amount cells that are blank become 0.00 (``blank_amount_is_zero``) or NULL; other text that
     is not a number sends the row to quarantine. A file lacking a required amount column fails
-    the job with an error naming the file.
+    the job with an error naming the file and the columns.
     """
     rows = sheet_cells(files)
-    missing = [F.when(~has_column(n), F.lit(n)) for n in REQUIRED_SHEET_AMOUNTS]
-    missing_list = F.array_compact(F.array(*missing))
-    # A filter is never pruned away, so the check runs on every row of a file.
-    rows = rows.where(
-        F.when(
-            F.size(missing_list) > 0,
-            F.raise_error(
-                F.concat(
-                    F.lit("splash sheet file "),
-                    F.col("file_id").cast("string"),
-                    F.lit(" lacks amount column(s): "),
-                    F.array_join(missing_list, ", "),
-                )
-            ),
-        ).isNull()
-    )
-    # Look every named cell up once, inside a generator, so later steps work on plain columns.
-    names = {**SHEET_LONGS, **SHEET_AMOUNTS, **SHEET_TEXTS, **SHEET_DATES}
-    lookups = F.struct(*[cell(name).alias(out) for out, name in names.items()])
-    rows = rows.select(
-        "file_id", "line_no", "layout", F.explode(F.array(lookups)).alias("_raw")
-    ).select("file_id", "line_no", "layout", "_raw.*")
-
+    # Stage 1: convert each looked-up cell once; keep whether the raw text was there.
     typed: dict[str, Column] = {}
-    problems: list[tuple[Column, str]] = []
     for out in SHEET_LONGS:
         typed[out] = to_long(F.col(out))
-        problems.append((F.col(out).isNotNull() & typed[out].isNull(), f"bad_{out}"))
     for out in SHEET_AMOUNTS:
-        raw = F.col(out)
-        value = to_money_number(raw)
-        problems.append((raw.isNotNull() & value.isNull(), f"bad_{out}"))
+        value = to_money(F.col(out))
         if blank_amount_is_zero and out != "splash_drop":
-            value = F.when(raw.isNull(), F.lit(0).cast("decimal(18,2)")).otherwise(value)
+            value = F.when(F.col(out).isNull(), F.lit(0).cast("decimal(18,2)")).otherwise(value)
         typed[out] = value
     for out in SHEET_TEXTS:
         typed[out] = F.col(out)
     for out in SHEET_DATES:
         typed[out] = parse_ntz(F.col(out), SHEET_DATE_FORMAT)
-        problems.append((F.col(out).isNotNull() & typed[out].isNull(), f"bad_{out}"))
     typed["transaction_id"] = F.concat(F.col("hand_id"), F.col("table_id"))
-    reason = F.lit(None).cast("string")
-    for cond, name in reversed(problems):
-        reason = F.when(cond, F.lit(name)).otherwise(reason)
-    return rows.select(
+    checked = [*SHEET_LONGS, *SHEET_AMOUNTS, *SHEET_DATES]
+    converted = rows.select(
         "file_id",
         "line_no",
         "layout",
         *[v.alias(k) for k, v in typed.items()],
-        reason.alias("reason"),
+        *[F.col(c).isNotNull().alias(f"_present_{c}") for c in checked],
     )
+    # Stage 2: the first cell that was there but did not convert names the problem.
+    reason = F.lit(None).cast("string")
+    for c in reversed(checked):
+        reason = F.when(F.col(f"_present_{c}") & F.col(c).isNull(), F.lit(f"bad_{c}")).otherwise(reason)
+    return settle(converted, [F.col(c) for c in ["file_id", "line_no", "layout", *typed.keys()]] + [reason.alias("reason")])
+
+
+def settle(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Compute ``columns`` once per row inside a generator.
+
+    Filters on the result (for example on a rejection reason) then stay above this step instead
+    of being pushed down and re-evaluating every conversion inside the filter.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
