@@ -224,7 +224,12 @@ def partner_balance_daily(entries: DataFrame) -> DataFrame:
     )
 
 
-def balance_breakup(entries: DataFrame) -> DataFrame:
+def balance_breakup(entries: DataFrame, lookups: DataFrame | None = None) -> DataFrame:
+    """Balances per (user, partner, coin); ``lookups`` (user_id, partner_id, coin_types array)
+    restricts the result to the requested users and coins, as a batch of balance enquiries."""
+    if lookups is not None:
+        wanted = lookups.select("user_id", "partner_id", F.explode("coin_types").alias("coin_type"))
+        entries = entries.join(wanted, ["user_id", "partner_id", "coin_type"], "left_semi")
     amount = F.col("amount")
     bt = F.col("balance_type")
     return entries.groupBy("user_id", "partner_id", "coin_type").agg(

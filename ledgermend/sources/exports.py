@@ -356,3 +356,23 @@ def settle(df: DataFrame, columns: list[Column]) -> DataFrame:
     of being pushed down and re-evaluating every conversion inside the filter.
     """
     return df.select(F.inline(F.array(F.struct(*columns))))
+
+
+# --- export files on disk ---------------------------------------------------------------------------
+
+
+def export_files_from_paths(spark, paths: list[str] | str, kind: str) -> DataFrame:
+    """Raw export files read from storage as an ``export_files``-shaped frame (one row per file).
+
+    Each file is read whole (``wholetext``), so a multi-line JSON array or a CSV sheet with its
+    header stays in one row and is parsed by the same per-file steps as stored exports. ``kind``
+    is one of 'plain', 'stuck', 'partner' or 'splash_sheet'.
+    """
+    raw = spark.read.option("wholetext", True).text(paths)
+    return raw.select(
+        F.xxhash64(F.input_file_name()).alias("file_id"),
+        F.input_file_name().alias("file_name"),
+        F.lit(kind).alias("kind"),
+        F.current_timestamp().cast("timestamp_ntz").alias("exported_at"),
+        F.col("value").alias("body"),
+    )
