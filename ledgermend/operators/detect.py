@@ -205,22 +205,41 @@ class Detection:
         results: DataFrame,
         window: TimeWindow,
         current: bool = False,
+        slice_path: str | None = None,
     ):
-        """``current=True`` means ``log`` already holds one row per request id."""
+        """``current=True`` means ``log`` already holds one row per request id.
+
+        ``slice_path``, when given, is where the current log rows of the window are written once,
+        so every branch of the run (open debits, markers, candidate rows) reads that slice instead
+        of resolving versions over the whole log again.
+        """
         self.window = window
         self.log = log if current else latest_versions(log)
         self.history = history
         self.users = users
         self.results = results
+        self._slice_path = slice_path
+        self._slice: DataFrame | None = None
+
+    @property
+    def log_window(self) -> DataFrame:
+        """Current log rows created in the window (written once if a slice path was given)."""
+        if self._slice is None:
+            rows = filter_window(self.log, self.window)
+            if self._slice_path:
+                rows.write.mode("overwrite").parquet(self._slice_path)
+                rows = rows.sparkSession.read.schema(rows.schema).parquet(self._slice_path)
+            self._slice = rows
+        return self._slice
 
     def open_debits(self, carry: tuple[str, ...] = ()) -> DataFrame:
-        return open_debit_summary(self.log, self.window, carry)
+        return open_debit_summary(self.log_window, self.window, carry)
 
     def open_markers(self) -> DataFrame:
         return open_markers(self.history, self.open_debits(), self.window, "zero")
 
     def candidate_log_rows(self) -> DataFrame:
-        return candidate_log_rows(self.log, self.open_markers(), self.window)
+        return candidate_log_rows(self.log_window, self.open_markers(), self.window)
 
     def hand_facts(self) -> DataFrame:
         return hand_facts(self.users, self.results, self.open_markers(), self.window)

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.config import DEFAULT_CONFIG, RepairConfig
 from ledgermend.operators import detect
 from ledgermend.operators.versions import latest_versions
+from ledgermend.session import output_path
 from ledgermend.sources.tables import Ledger
 
 
 def detection(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> detect.Detection:
+    """Detection over the tables at ``source``; the window's current log rows are written once
+    to a fresh folder under the shared output folder and shared by every branch of the run."""
     t = Ledger(spark, source)
-    return detect.Detection(t.txn_log, t.txn_history, t.hand_users, t.hand_results, config.window)
+    slice_path = output_path(spark, "work", "log_window", uuid.uuid4().hex)
+    return detect.Detection(
+        t.txn_log, t.txn_history, t.hand_users, t.hand_results, config.window, slice_path=slice_path
+    )
 
 
 def open_debits(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
