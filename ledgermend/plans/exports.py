@@ -255,3 +255,35 @@ def partner_totals(spark: SparkSession, source: str, config: RepairConfig = DEFA
         F.coalesce(F.sum(F.greatest(F.col("n"), F.lit(0))), F.lit(0)).cast("bigint").alias("credits"),
         repair.money_sum(F.col("amount")).alias("credit_amount"),
     )
+
+
+# --- exports against the ledger ------------------------------------------------------------------
+
+
+def _valid_log_exports(spark: SparkSession, source: str) -> DataFrame:
+    return exports.typed_log_exports(_files(spark, source)).where(F.col("reason").isNull())
+
+
+def splash_sheet_marker_check(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Sheet rows whose stated splash differs from the ledger's splash markers of the same id."""
+    from ledgermend.operators.crosscheck import splash_sheet_marker_check as check
+    from ledgermend.operators.versions import distinct_postings
+
+    rows = exports.typed_sheets(_files(spark, source), blank_amount_is_zero=False).where(F.col("reason").isNull())
+    return check(rows, distinct_postings(Ledger(spark, source).txn_history))
+
+
+def export_log_consistency(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Exported plain and stuck rows that no longer agree with the current log row."""
+    from ledgermend.operators.crosscheck import export_log_consistency as check
+    from ledgermend.operators.versions import latest_versions
+
+    return check(_valid_log_exports(spark, source), latest_versions(Ledger(spark, source).txn_log))
+
+
+def exported_repairs_closed(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Exported plain and stuck rows whose debit has been credited or reconciled in the log since."""
+    from ledgermend.operators.crosscheck import exported_repairs_closed as check
+    from ledgermend.operators.versions import latest_versions
+
+    return check(_valid_log_exports(spark, source), latest_versions(Ledger(spark, source).txn_log))

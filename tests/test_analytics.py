@@ -79,3 +79,33 @@ def test_stuck_risk_auc(spark, sf001):
         scored.withColumn("label", F.col("label").cast("double"))
     )
     assert auc >= 0.60
+
+
+def test_approx_latency_quantiles_within_rank_bounds(spark, sf001):
+    from ledgermend.plans import reports as R
+
+    got = {r["closer_type"]: r for r in R.approx_closer_latency_quantiles(spark, sf001).collect()}
+    lat = duck(sf001).execute(
+        """WITH log AS (SELECT * FROM txn_log QUALIFY row_number() OVER (PARTITION BY evchop_id ORDER BY last_updated_date DESC) = 1),
+           d AS (SELECT transaction_id, min(created_date) AS debit_at FROM log
+                 WHERE transaction_type_id = 176 AND transaction_id IS NOT NULL GROUP BY 1),
+           c AS (SELECT transaction_id, arg_min(transaction_type_id, (created_date, transaction_type_id)) AS t,
+                        min(created_date) AS closed_at FROM log
+                 WHERE transaction_type_id IN (175, 213) AND transaction_id IS NOT NULL GROUP BY 1)
+           SELECT c.t, date_diff('second', d.debit_at, c.closed_at) FROM d JOIN c USING (transaction_id)"""
+    ).fetchall()
+    by_type = {}
+    for t, v in lat:
+        by_type.setdefault(t, []).append(v)
+    assert set(got) == set(by_type)
+
+    def rank(vals, q):
+        k = max(1, math.ceil(q * len(vals)))
+        return vals[min(k, len(vals)) - 1]
+
+    for t, vals in by_type.items():
+        vals.sort()
+        assert got[t]["closed"] == len(vals)
+        for col, q in (("p50_seconds", 0.5), ("p90_seconds", 0.9), ("p99_seconds", 0.99)):
+            lo, hi = rank(vals, max(q - 0.01, 0.0)), rank(vals, min(q + 0.01, 1.0))
+            assert lo <= got[t][col] <= hi, (t, col)

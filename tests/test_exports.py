@@ -192,3 +192,79 @@ def test_missing_amount_column_fails(spark, tmp_out):
     df.write.mode("overwrite").parquet(os.path.join(tmp_out, "export_files.parquet"))
     with pytest.raises(Exception, match="evchopfees"):
         E.splash_repair_run(spark, tmp_out).collect()
+
+
+LATEST = """log AS (SELECT * FROM txn_log
+               QUALIFY row_number() OVER (PARTITION BY evchop_id ORDER BY last_updated_date DESC) = 1)"""
+
+
+def exported_rows(folder):
+    out = []
+    for kind in ("plain", "stuck"):
+        for f in files(folder, kind):
+            for i, el in enumerate(json.loads(f["body"])):
+                out.append((f["file_id"], i, kind, el))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exported_repairs_closed(spark, folder):
+    from tests.conftest import duck
+
+    path = os.path.join(data_root(), folder)
+    closed = dict(duck(path).execute(
+        f"WITH {LATEST} SELECT transaction_id, count(*) FROM log WHERE transaction_type_id IN (175, 213) "
+        "AND transaction_id IS NOT NULL GROUP BY 1").fetchall())
+    expected = [(fid, i, kind, el["TRANSACTION_ID"], closed[el["TRANSACTION_ID"]])
+                for fid, i, kind, el in exported_rows(folder) if el["TRANSACTION_ID"] in closed]
+    got = E.exported_repairs_closed(spark, path).select("file_id", "row_index", "kind", "transaction_id", "closers")
+    assert_same_rows(spark_rows(got), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_log_consistency(spark, folder):
+    from tests.conftest import duck
+
+    path = os.path.join(data_root(), folder)
+    debits = {r[0]: r[1:] for r in duck(path).execute(
+        f"WITH {LATEST} SELECT transaction_id, arg_min(hand_id, evchop_id), arg_min(table_id, evchop_id), "
+        "arg_min(transaction_type_id, evchop_id), arg_min(is_processed, evchop_id), arg_min(transaction_amount, evchop_id) "
+        "FROM log WHERE transaction_type_id = 176 AND transaction_id IS NOT NULL GROUP BY 1").fetchall()}
+    fields = ("hand_id", "table_id", "transaction_type_id", "is_processed", "transaction_amount")
+    keys = ("HAND_ID", "TABLE_ID", "TRANSACTION_TYPE_ID", "IS_PROCESSED", "TRANSACTION_AMOUNT")
+    expected = []
+    for fid, i, kind, el in exported_rows(folder):
+        tid = el["TRANSACTION_ID"]
+        if tid not in debits:
+            expected.append((fid, i, kind, "transaction_id"))
+            continue
+        for field, key, log_value in zip(fields, keys, debits[tid]):
+            ev = money(el[key]) if field == "transaction_amount" else el[key]
+            if (ev is None) != (log_value is None) or (ev is not None and Decimal(str(ev)) != Decimal(str(log_value))):
+                expected.append((fid, i, kind, field))
+    got = E.export_log_consistency(spark, path).select("file_id", "row_index", "kind", "field")
+    assert_same_rows(spark_rows(got), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_splash_sheet_marker_check(spark, folder):
+    from tests.conftest import duck
+
+    path = os.path.join(data_root(), folder)
+    markers = dict(duck(path).execute(
+        "SELECT transaction_id, sum(transaction_amount) FROM (SELECT DISTINCT * FROM txn_history) "
+        "WHERE transaction_type_id = 208 GROUP BY 1").fetchall())
+    amounts = ["big_blind", "transaction_amount", "debit_pot_after_rake", "splash_drop_amount", "evchopfees",
+               "ev_profitloss", "remaining_pot_after_rake", "remainingsplashdropamount", "splash_drop"]
+    expected = []
+    for fid, line, r in sheet_rows(folder):
+        if any(r.get(a, "") != "" and money(r[a]) is None for a in amounts):
+            continue
+        tid = r["hand_id"] + r["table_id"]
+        stated = money(r["splash_drop_amount"]) if r.get("splash_drop_amount") else None
+        if tid not in markers:
+            expected.append((fid, line, "no_marker"))
+        elif stated != markers[tid]:
+            expected.append((fid, line, "amount_mismatch"))
+    got = E.splash_sheet_marker_check(spark, path).select("file_id", "line_no", "issue")
+    assert_same_rows(spark_rows(got), expected)
