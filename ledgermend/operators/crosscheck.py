@@ -103,3 +103,33 @@ def exported_repairs_closed(exported: DataFrame, log_current: DataFrame) -> Data
         F.col("_first.created_date").alias("first_closer_at"),
         "closers",
     )
+
+
+def partner_pool_reconciliation(batches: DataFrame, pool: DataFrame) -> DataFrame:
+    """Partner credit batches compared with the splash debited from the pool for the same id.
+
+    A batch shares out a splash, so its credits should add up to the pool's SPLASH_DEBIT total
+    for the id. Repeated copies of a batch count once (whether stored as an object or as JSON
+    text); different batches under one id are reported as 'conflicting_batches'.
+    """
+    per_id = batches.groupBy("transaction_id").agg(
+        F.min_by("credit_amount", F.struct("file_id", "row_index")).alias("batch_amount"),
+        F.count_distinct("batch").alias("_variants"),
+    )
+    debited = (
+        pool.where(F.col("type") == "SPLASH_DEBIT")
+        .groupBy("transaction_id")
+        .agg(F.sum("amount").cast(MONEY_SUM).alias("pool_debit"))
+    )
+    joined = per_id.join(debited, "transaction_id", "left")
+    issue = (
+        F.when(F.col("_variants") > 1, "conflicting_batches")
+        .when(F.col("pool_debit").isNull(), "missing_in_pool")
+        .when(F.col("batch_amount") != F.col("pool_debit"), "amount_mismatch")
+    )
+    return joined.where(issue.isNotNull()).select(
+        "transaction_id",
+        F.when(F.col("_variants") == 1, F.col("batch_amount")).alias("batch_amount"),
+        "pool_debit",
+        issue.alias("issue"),
+    )

@@ -200,6 +200,7 @@ def partner_batches(spark: SparkSession, source: str, config: RepairConfig = DEF
         credits_amount(credits).alias("_sum"),
         F.lit(config.partner_action).alias("action"),
         "payload",
+        "batch",
     ).withColumn("credit_amount", F.coalesce(F.col("_sum"), F.lit(0).cast(MONEY_SUM))).drop("_sum")
 
 
@@ -287,3 +288,11 @@ def exported_repairs_closed(spark: SparkSession, source: str, config: RepairConf
     from ledgermend.operators.versions import latest_versions
 
     return check(_valid_log_exports(spark, source), latest_versions(Ledger(spark, source).txn_log))
+
+
+def partner_pool_reconciliation(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Partner batches whose credits do not add up to the splash debited from the pool for the id."""
+    from ledgermend.operators.crosscheck import partner_pool_reconciliation as check
+
+    batches = partner_batches(spark, source, config).where(F.col("transaction_id").isNotNull())
+    return check(batches, Ledger(spark, source).pool_ledger)

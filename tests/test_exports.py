@@ -268,3 +268,32 @@ def test_splash_sheet_marker_check(spark, folder):
             expected.append((fid, line, "amount_mismatch"))
     got = E.splash_sheet_marker_check(spark, path).select("file_id", "line_no", "issue")
     assert_same_rows(spark_rows(got), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_partner_pool_reconciliation(spark, folder):
+    from tests.conftest import duck
+
+    path = os.path.join(data_root(), folder)
+    pool = dict(duck(path).execute(
+        "SELECT transaction_id, sum(amount) FROM pool_ledger WHERE type = 'SPLASH_DEBIT' GROUP BY 1").fetchall())
+    batches: dict[str, set] = {}
+    amount: dict[str, Decimal] = {}
+    for f in sorted(files(folder, "partner"), key=lambda f: f["file_id"]):
+        for el in json.loads(f["body"]):
+            p = el["PAYLOAD"]
+            batch = json.loads(p) if isinstance(p, str) else p
+            key = json.dumps(batch, sort_keys=True)
+            batches.setdefault(el["TRANSACTION_ID"], set()).add(key)
+            items = batch.get("splashShareableCreditPayload") or []
+            amount.setdefault(el["TRANSACTION_ID"], sum((money(c.get("amount")) or 0 for c in items), Decimal("0.00")))
+    expected = []
+    for tid, variants in batches.items():
+        if len(variants) > 1:
+            expected.append((tid, "conflicting_batches"))
+        elif tid not in pool:
+            expected.append((tid, "missing_in_pool"))
+        elif amount[tid] != pool[tid]:
+            expected.append((tid, "amount_mismatch"))
+    got = E.partner_pool_reconciliation(spark, path).select("transaction_id", "issue")
+    assert_same_rows(spark_rows(got), expected)
