@@ -62,3 +62,22 @@ def hand_facts(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_
 def plain_candidates(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Flagship: log rows of unsplashed open debits with their hand facts and the remaining pot owed."""
     return detection(spark, source, config).plain_candidates()
+
+
+def detection_from_current(
+    spark: SparkSession, current_path: str, source: str, config: RepairConfig = DEFAULT_CONFIG
+) -> detect.Detection:
+    """Detection over a current-state log table (one row per request id, partitioned by
+    ``created_date_day``, as ``txn_log_upsert`` and ``stream_log_current_state`` write it).
+
+    The window is applied as a partition filter as well, so only the window's days are read,
+    and no version resolution over the whole log history is needed.
+    """
+    from ledgermend import schemas
+
+    t = Ledger(spark, source)
+    current = spark.read.parquet(current_path).where(
+        F.col("created_date_day").between(F.to_date(F.lit(config.window.start)), F.to_date(F.lit(config.window.end)))
+    )
+    current = current.select(*[current[f.name].cast(f.dataType).alias(f.name) for f in schemas.TXN_LOG.fields])
+    return detect.Detection(current, t.txn_history, t.hand_users, t.hand_results, config.window, current=True)

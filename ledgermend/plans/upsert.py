@@ -19,10 +19,12 @@ def upsert_log(spark: SparkSession, increment: DataFrame, target: str) -> DataFr
 
     An older version never overwrites a newer one, exact copies change nothing, and merging the
     same increment again yields the same rows, so increments may arrive in any order or twice.
-    One writer per target at a time.
+    One writer per target at a time. Versions are partitioned by the request's created day, so
+    detection over the current-state table prunes to the days of its window
+    (``plans.detection.detection_from_current``).
     """
     version, current = versioned.read_latest(spark, target, schemas.TXN_LOG)
-    return versioned.write_version(merge_latest(current, increment), target, version + 1)
+    return versioned.write_version(merge_latest(current, increment), target, version + 1, day_of="created_date")
 
 
 def txn_log_upsert(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:

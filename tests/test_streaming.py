@@ -78,3 +78,24 @@ def test_upsert_increments_in_any_order(spark):
         result = upsert.upsert_log(spark, inc, target)
     expected = duck(os.path.join(data_root(), "sf0.01")).execute(S.TXN_LOG_UPSERT_SQL).fetchall()
     assert_same_rows(spark_rows(result), expected)
+
+
+def test_detection_from_current_state_prunes_and_matches(spark, sf001):
+    from ledgermend.plans import detection
+    from ledgermend.streaming import versioned
+
+    target = tempfile.mkdtemp(prefix="ledgermend-current-")
+    inc = spark.read.schema(schemas.TXN_LOG).parquet(os.path.join(sf001, "txn_log.parquet"))
+    upsert.upsert_log(spark, inc, target)
+    version = versioned.committed_versions(spark, target)[-1]
+    det = detection.detection_from_current(spark, f"{target}/v={version}", sf001)
+    got = det.plain_candidates()
+    expected = detection.plain_candidates(spark, sf001)
+    assert_same_rows(spark_rows(got), spark_rows(expected))
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        det.open_debits().explain("formatted")
+    assert "PartitionFilters: [isnotnull(created_date_day" in buf.getvalue()
