@@ -51,3 +51,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = output_path(spark, "checkpoints")
     sc.setCheckpointDir(path)
     return path
+
+
+def cluster_conf(input_bytes: int, executors: int, cores_per_executor: int = 4) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of ledger data on ``executors`` executors.
+
+    Shuffle partitions start at about one per 256 MiB of input (at least two waves of the
+    cluster's cores) and adaptive execution coalesces small ones and splits skewed ones at run
+    time, so a busy table or a frequent player does not leave one task holding a third of a
+    stage. Speculation stays off because delivery jobs must not run a send twice.
+    """
+    target = 256 * 1024 * 1024
+    cores = max(1, executors * cores_per_executor)
+    partitions = max(2 * cores, -(-input_bytes // target))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.speculation": "false",
+    }
