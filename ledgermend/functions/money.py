@@ -51,3 +51,8 @@ def to_long(text: Column) -> Column:
 
 def zero() -> Column:
     return F.lit(0).cast(MONEY)
+
+
+def remaining_splash(splash_drop_amount: Column, splash_drop: Column) -> Column:
+    """Splash left to credit: the dropped splash minus what was already shared out (blank as 0)."""
+    return (F.coalesce(splash_drop_amount, zero()) - F.coalesce(splash_drop, zero())).cast(MONEY)

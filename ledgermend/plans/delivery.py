@@ -101,6 +101,16 @@ def deliver(
     return spark.read.parquet(ack_path).where(F.col("run_id") == run_id)
 
 
+def deliver_credits(requests: DataFrame, transport: Transport, ack_path: str) -> DataFrame:
+    """Send credit requests (flow, transaction_id, transaction_type, request) one per row."""
+    return deliver(requests, transport, ack_path, "response")
+
+
+def deliver_partner_batches(batches: DataFrame, transport: Transport, ack_path: str) -> DataFrame:
+    """Send partner batches one per row; the batch flag is ``transaction_successful``."""
+    return deliver(batches, transport, ack_path, "transaction_successful")
+
+
 def _settled_keys(spark: SparkSession, ack_path: str) -> DataFrame | None:
     from ledgermend.streaming.versioned import _fs
 

@@ -296,3 +296,27 @@ def partner_pool_reconciliation(spark: SparkSession, source: str, config: Repair
 
     batches = partner_batches(spark, source, config).where(F.col("transaction_id").isNotNull())
     return check(batches, Ledger(spark, source).pool_ledger)
+
+
+def remaining_splash_mismatch(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Sheet rows whose stated remaining splash is not the dropped splash minus the splash already shared.
+
+    Only sheets that record the shared part (a ``splash_drop`` column, layout C) can be checked.
+    """
+    from ledgermend.functions.money import remaining_splash
+
+    rows = exports.typed_sheets(_files(spark, source), blank_amount_is_zero=False).where(F.col("reason").isNull())
+    computed = remaining_splash(F.col("splash_drop_amount"), F.col("splash_drop"))
+    return rows.where(
+        (F.col("layout") == "C")
+        & F.col("splash_drop_amount").isNotNull()
+        & F.col("remaining_splash_drop_amount").isNotNull()
+        & (F.col("remaining_splash_drop_amount") != computed)
+    ).select(
+        "file_id",
+        "line_no",
+        "transaction_id",
+        F.col("remaining_splash_drop_amount").alias("stated"),
+        computed.alias("computed"),
+        (F.col("remaining_splash_drop_amount") - computed).cast(MONEY).alias("difference"),
+    )

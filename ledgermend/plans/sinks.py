@@ -52,3 +52,8 @@ def write_plan(
     totals = obs.get
     log.info("%s %s: %s requests, total %s", name, part, totals.get("requests"), totals.get("credit_total"))
     return written, totals
+
+
+def write_repair_plan(requests: DataFrame, name: str, amount: Column | None = None) -> tuple[DataFrame, dict]:
+    """Dry run: record every request of a flow in its plan table with totals; nothing is sent."""
+    return write_plan(requests, name, amount if amount is not None else F.col("credit_total"))

@@ -376,3 +376,21 @@ def export_files_from_paths(spark, paths: list[str] | str, kind: str) -> DataFra
         F.current_timestamp().cast("timestamp_ntz").alias("exported_at"),
         F.col("value").alias("body"),
     )
+
+
+def read_json_export(spark, paths: list[str] | str, kind: str) -> DataFrame:
+    """Typed rows of plain or stuck JSON export files on storage (each file one JSON array).
+
+    Invalid elements are kept with a ``reason``; filter ``reason IS NULL`` for the valid rows.
+    """
+    return typed_log_exports(export_files_from_paths(spark, paths, kind))
+
+
+def read_csv_sheet(spark, paths: list[str] | str, blank_amount_is_zero: bool = False) -> DataFrame:
+    """Typed rows of splash sheets on storage, each file read by its own header names."""
+    return typed_sheets(export_files_from_paths(spark, paths, "splash_sheet"), blank_amount_is_zero)
+
+
+def extract_partner_payload(files: DataFrame) -> DataFrame:
+    """The stored partner requests, unchanged: file_id, row_index, transaction_id, payload (JSON text)."""
+    return partner_rows(files).select("file_id", "row_index", "transaction_id", "payload")

@@ -297,3 +297,21 @@ def test_partner_pool_reconciliation(spark, folder):
             expected.append((tid, "amount_mismatch"))
     got = E.partner_pool_reconciliation(spark, path).select("transaction_id", "issue")
     assert_same_rows(spark_rows(got), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_remaining_splash_mismatch(spark, folder):
+    path = os.path.join(data_root(), folder)
+    amounts = ["big_blind", "transaction_amount", "debit_pot_after_rake", "splash_drop_amount", "evchopfees",
+               "ev_profitloss", "remaining_pot_after_rake", "remainingsplashdropamount", "splash_drop"]
+    expected = []
+    for fid, line, r in sheet_rows(folder):
+        if "splash_drop" not in r or any(r.get(a, "") != "" and money(r[a]) is None for a in amounts):
+            continue
+        if not r.get("splash_drop_amount") or not r.get("remainingsplashdropamount"):
+            continue
+        computed = money(r["splash_drop_amount"]) - (money(r["splash_drop"]) if r["splash_drop"] else Decimal("0"))
+        if money(r["remainingsplashdropamount"]) != computed:
+            expected.append((fid, line, computed))
+    got = E.remaining_splash_mismatch(spark, path).select("file_id", "line_no", "computed")
+    assert_same_rows(spark_rows(got), expected)
