@@ -122,6 +122,12 @@ def ingest_splash_sheets(spark: SparkSession, source: str, config: RepairConfig
     )
 
 
+def sheet_table(spark: SparkSession, source: str) -> DataFrame:
+    """Valid sheet rows, typed by header name, without writing anything."""
+    rows = exports.typed_sheets(_files(spark, source), blank_amount_is_zero=False)
+    return rows.where(F.col("reason").isNull()).select(*SHEET_COLUMNS)
+
+
 def _splash_rows(spark: SparkSession, source: str) -> DataFrame:
     """Sheet rows for the splash flow: blank amounts are 0.00, junk in a request amount rejects."""
     rows = exports.typed_sheets(_files(spark, source), blank_amount_is_zero=True)

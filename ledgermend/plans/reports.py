@@ -204,7 +204,7 @@ def control_audit(spark: SparkSession, source: str, config: RepairConfig = DEFAU
     log = _log(spark, source)
     history = distinct_postings(t.txn_history)
     expected = audit.expected_fees(t.hand_results, log)
-    sheet = exports.ingest_splash_sheets(spark, source, config)
+    sheet = exports.sheet_table(spark, source)
     pot_rows = pots.flatten_pots(log)
     hl = audit.history_log_reconciliation(log, history)
     sp = audit.splash_pool_reconciliation(history, t.pool_ledger)

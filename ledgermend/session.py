@@ -72,7 +72,9 @@ def cluster_conf(input_bytes: int, executors: int, cores_per_executor: int = 4)
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target),
-        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        # Broadcast only what adaptive execution has measured at run time, never on estimates.
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.speculation": "false",
