@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.config import CLOSER_TYPES, TimeWindow
+from ledgermend.config import CLOSER_TYPES
 from ledgermend.functions.json import debit_amounts
 from ledgermend.functions.time import ntz
 from ledgermend.operators.detect import Detection, filter_hand_results, open_markers, users_per_hand

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgermend.config import DEFAULT_CONFIG, RepairConfig
 from ledgermend.operators import detect
-from ledgermend.operators.versions import latest_versions
 from ledgermend.session import output_path
 from ledgermend.sources.tables import Ledger
 

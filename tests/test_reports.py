@@ -49,13 +49,14 @@ def test_matches_reference_sql(spark, job, sql, folder):
 
 
 def test_components_match_union_find(spark, sf001):
+    from ledgermend.operators.versions import latest_versions
+    from ledgermend.sources.tables import Ledger
+
     got = {r["player_id"]: (r["component_id"], r["component_size"]) for r in R.player_link_components(spark, sf001).collect()}
     rows = R.flatten_pots(spark, sf001).where("player_id is not null").collect()
-    from ledgermend.operators.versions import latest_versions  # noqa
     debit_ids = {
         r["evchop_id"]
-        for r in latest_versions(__import__("ledgermend.sources.tables", fromlist=["Ledger"]).Ledger(spark, sf001).txn_log)
-        .where("transaction_type_id = 176").select("evchop_id").collect()
+        for r in latest_versions(Ledger(spark, sf001).txn_log).where("transaction_type_id = 176").select("evchop_id").collect()
     }
     parent: dict[int, int] = {}
 

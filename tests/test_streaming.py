@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgermend import schemas
 from ledgermend.plans import upsert
@@ -37,15 +36,15 @@ def test_final_state_matches_reference_sql(spark, job, sql, folder):
 
 def _split_log(spark, folder, parts):
     """Write the log in stored order as ``parts`` files (made-up arrival batches for the test)."""
-    src = spark.read.schema(schemas.TXN_LOG).parquet(os.path.join(data_root(), folder, "txn_log.parquet"))
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(data_root(), folder, "txn_log.parquet"))
     staged = tempfile.mkdtemp(prefix="ledgermend-split-")
-    n = src.count()
-    indexed = src.withColumn("_i", F.monotonically_increasing_id())
-    ordered = indexed.withColumn("_part", (F.percent_rank().over(__import__("pyspark").sql.Window.orderBy("_i")) * parts).cast("int"))
+    n = table.num_rows
     for p in range(parts):
-        ordered.where(F.col("_part") == min(p, parts - 1) if p < parts - 1 else F.col("_part") >= p).drop("_i", "_part").coalesce(1).write.parquet(
-            os.path.join(staged, f"part{p}")
-        )
+        lo, hi = p * n // parts, (p + 1) * n // parts
+        os.makedirs(os.path.join(staged, f"part{p}"))
+        pq.write_table(table.slice(lo, hi - lo), os.path.join(staged, f"part{p}", "rows.parquet"))
     return staged, n
 
 
