@@ -1,6 +1,6 @@
 """Credit and refund requests, reconciliation requests, control totals and pending-request reduction.
 
-Requests are flat rows with the credit contract's fields in snake_case. Amounts stay exact
+Requests are flat rows with the wallet credit request's fields in snake_case. Amounts stay exact
 decimals end to end; a NULL amount is never turned into 0 silently.
 """
 
@@ -180,7 +180,7 @@ def pending_requests(requests: DataFrame, applied: DataFrame) -> DataFrame:
 
 
 def validate_requests(requests: DataFrame, codes: DataFrame) -> DataFrame:
-    """Resolve enum names to codes and list every contract violation per request.
+    """Resolve enum names to codes and list every wallet API rule a request breaks.
 
     The code table is small and fixed; the join is left to the planner, which broadcasts it by
     its measured size.

@@ -90,7 +90,7 @@ def pending_requests(spark: SparkSession, source: str, config: RepairConfig = DE
 
 
 def request_validation_run(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Plain requests checked against the code table and contract rules; valid and invalid written apart."""
+    """Plain requests checked against the code table and the wallet API rules; valid and invalid written apart."""
     t = Ledger(spark, source)
     requests = plain_requests(detection(spark, source, config), config)
     checked = repair.validate_requests(requests, t.enum_codes).select(

@@ -157,7 +157,7 @@ def payload_row_mismatch(spark: SparkSession, source: str, config: RepairConfig
 
 
 def enum_name_drift(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Stored game names that are not exact contract enum names."""
+    """Stored game names that are not exact wallet API enum names."""
     t = Ledger(spark, source)
     return audit.enum_name_drift(_log(spark, source), distinct_postings(t.txn_history), t.enum_codes)
 
