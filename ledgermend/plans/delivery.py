@@ -207,3 +207,40 @@ def partner_delivery_run(
         F.col("user.userId").alias("user_id"), F.col("user.response").alias("user_response"),
         F.col("user.idempotent").alias("user_idempotent"),
     )
+
+
+def delivery_status(requests: DataFrame, ack_path: str) -> DataFrame:
+    """Latest outcome of every planned request: per flow and status, the number of requests.
+
+    A request with no recorded outcome counts as 'pending'. Outcomes are reduced to the latest
+    attempt per (transaction id, type) before joining, so the join is one row per request.
+    """
+    spark = requests.sparkSession
+    keys = ["transaction_id", "transaction_type"]
+    planned = requests.select("flow", *keys).dropDuplicates(keys)
+    from ledgermend.streaming.versioned import _fs
+
+    fs, p, _ = _fs(spark, ack_path)
+    if fs.exists(p):
+        latest = (
+            spark.read.parquet(ack_path)
+            .groupBy(*keys)
+            .agg(F.max_by("status", "attempted_at").alias("status"))
+        )
+        planned = planned.join(latest, keys, "left")
+    else:
+        planned = planned.withColumn("status", F.lit(None).cast("string"))
+    return planned.groupBy("flow", F.coalesce(F.col("status"), F.lit("pending")).alias("status")).agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+
+
+def delivery_status_report(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the credit plans, deliver them as a dry run, and report the latest status per flow."""
+    credit_delivery_run(spark, source, config)
+    plans = {
+        "plain": output_path(spark, "plans", "plain_repair_run", "requests"),
+        "splash": output_path(spark, "plans", "splash_repair_run", "requests"),
+        "stuck": output_path(spark, "plans", "stuck_refund_from_log", "requests"),
+    }
+    return delivery_status(credit_requests(spark, plans, config), output_path(spark, "deliveries", "credits"))

@@ -78,3 +78,16 @@ def test_entry_run_reports_four_flows(spark, sf001):
     assert lines["splash"]["credit_total"] == splash["credit_total"]
     again = {r["flow"]: r for r in cycle.repair_entry_run(spark, sf001).collect()}
     assert again == lines
+
+
+def test_delivery_status_counts_every_planned_request(spark, sf001, tmp_out):
+    repair.plain_repair_run(spark, sf001)
+    plans = {"plain": output_path(spark, "plans", "plain_repair_run", "requests")}
+    requests = delivery.credit_requests(spark, plans)
+    ids = sorted(r["transaction_id"] for r in requests.select("transaction_id").collect())
+    ack = f"{tmp_out}/acks"
+    before = {r["status"]: r["requests"] for r in delivery.delivery_status(requests, ack).collect()}
+    assert before == {"pending": len(ids)}
+    delivery.deliver(requests, FlakyWallet(ids[0], ids[1]), ack)
+    after = {r["status"]: r["requests"] for r in delivery.delivery_status(requests, ack).collect()}
+    assert after == {"failed": 1, "refused": 1, "delivered": len(ids) - 2}
