@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgermend.config import DEFAULT_CONFIG, RepairConfig
 from ledgermend.session import output_path
+from ledgermend.streaming.versioned import filesystem
 
 Transport = Callable[[dict], dict]
 
@@ -112,9 +113,7 @@ def deliver_partner_batches(batches: DataFrame, transport: Transport, ack_path:
 
 
 def _settled_keys(spark: SparkSession, ack_path: str) -> DataFrame | None:
-    from ledgermend.streaming.versioned import _fs
-
-    fs, p, _ = _fs(spark, ack_path)
+    fs, p, _ = filesystem(spark, ack_path)
     if not fs.exists(p):
         return None
     acks = spark.read.parquet(ack_path)
@@ -218,9 +217,7 @@ def delivery_status(requests: DataFrame, ack_path: str) -> DataFrame:
     spark = requests.sparkSession
     keys = ["transaction_id", "transaction_type"]
     planned = requests.select("flow", *keys).dropDuplicates(keys)
-    from ledgermend.streaming.versioned import _fs
-
-    fs, p, _ = _fs(spark, ack_path)
+    fs, p, _ = filesystem(spark, ack_path)
     if fs.exists(p):
         latest = (
             spark.read.parquet(ack_path)

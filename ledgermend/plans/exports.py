@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.config import DEFAULT_CONFIG, RepairConfig
-from ledgermend.functions.money import to_long, to_money_number
-from ledgermend.operators import repair
+from ledgermend.functions.money import remaining_splash, to_long, to_money_number
+from ledgermend.operators import crosscheck, repair
+from ledgermend.operators.versions import distinct_postings, latest_versions
 from ledgermend.plans.sinks import plan_path, write_plan, write_table
 from ledgermend.schemas import MONEY, MONEY_SUM
 from ledgermend.sources import exports
@@ -273,35 +274,24 @@ def _valid_log_exports(spark: SparkSession, source: str) -> DataFrame:
 
 def splash_sheet_marker_check(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sheet rows whose stated splash differs from the ledger's splash markers of the same id."""
-    from ledgermend.operators.crosscheck import splash_sheet_marker_check as check
-    from ledgermend.operators.versions import distinct_postings
-
     rows = exports.typed_sheets(_files(spark, source), blank_amount_is_zero=False).where(F.col("reason").isNull())
-    return check(rows, distinct_postings(Ledger(spark, source).txn_history))
+    return crosscheck.splash_sheet_marker_check(rows, distinct_postings(Ledger(spark, source).txn_history))
 
 
 def export_log_consistency(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Exported plain and stuck rows that no longer agree with the current log row."""
-    from ledgermend.operators.crosscheck import export_log_consistency as check
-    from ledgermend.operators.versions import latest_versions
-
-    return check(_valid_log_exports(spark, source), latest_versions(Ledger(spark, source).txn_log))
+    return crosscheck.export_log_consistency(_valid_log_exports(spark, source), latest_versions(Ledger(spark, source).txn_log))
 
 
 def exported_repairs_closed(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Exported plain and stuck rows whose debit has been credited or reconciled in the log since."""
-    from ledgermend.operators.crosscheck import exported_repairs_closed as check
-    from ledgermend.operators.versions import latest_versions
-
-    return check(_valid_log_exports(spark, source), latest_versions(Ledger(spark, source).txn_log))
+    return crosscheck.exported_repairs_closed(_valid_log_exports(spark, source), latest_versions(Ledger(spark, source).txn_log))
 
 
 def partner_pool_reconciliation(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Partner batches whose credits do not add up to the splash debited from the pool for the id."""
-    from ledgermend.operators.crosscheck import partner_pool_reconciliation as check
-
     batches = partner_batches(spark, source, config).where(F.col("transaction_id").isNotNull())
-    return check(batches, Ledger(spark, source).pool_ledger)
+    return crosscheck.partner_pool_reconciliation(batches, Ledger(spark, source).pool_ledger)
 
 
 def remaining_splash_mismatch(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -309,8 +299,6 @@ def remaining_splash_mismatch(spark: SparkSession, source: str, config: RepairCo
 
     Only sheets that record the shared part (a ``splash_drop`` column, layout C) can be checked.
     """
-    from ledgermend.functions.money import remaining_splash
-
     rows = exports.typed_sheets(_files(spark, source), blank_amount_is_zero=False).where(F.col("reason").isNull())
     computed = remaining_splash(F.col("splash_drop_amount"), F.col("splash_drop"))
     return rows.where(

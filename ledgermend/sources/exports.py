@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgermend.functions.json import is_json_object
+from ledgermend.functions.json import is_json_object, parse_partner_batch
 from ledgermend.functions.money import is_blank, to_long, to_money, to_money_number
 from ledgermend.functions.time import parse_ntz
 
@@ -177,8 +177,6 @@ def partner_rows(files: DataFrame) -> DataFrame:
     PAYLOAD may be an object or JSON text of one; reading it as a string yields the same JSON
     text either way, which is then parsed with the declared batch schema.
     """
-    from ledgermend.functions.json import parse_partner_batch
-
     el = json_array_elements(files, "partner", schema=PARTNER_ROW).where(F.col("element").isNotNull())
     rows = el.select(
         "file_id",
