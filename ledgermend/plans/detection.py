@@ -7,7 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend import schemas
 from ledgermend.config import DEFAULT_CONFIG, RepairConfig
 from ledgermend.operators import detect
 from ledgermend.session import output_path
@@ -67,15 +66,14 @@ def plain_candidates(spark: SparkSession, source: str, config: RepairConfig = DE
 def detection_from_current(
     spark: SparkSession, current_path: str, source: str, config: RepairConfig = DEFAULT_CONFIG
 ) -> detect.Detection:
-    """Detection over a current-state log table (one row per request id, partitioned by
-    ``created_date_day``, as ``txn_log_upsert`` and ``stream_log_current_state`` write it).
+    """Detection over a current-state log table (one row per request id), as ``txn_log_upsert``
+    and ``stream_log_current_state`` keep it.
 
-    The window is applied as a partition filter as well, so only the window's days are read,
-    and no version resolution over the whole log history is needed.
+    No version resolution over the log's history is needed, and the window filter is pushed into
+    the scan, where parquet statistics skip the time-clustered id blocks outside the window.
     """
+    from ledgermend.streaming.blocks import read_current
+
     t = Ledger(spark, source)
-    current = spark.read.parquet(current_path).where(
-        F.col("created_date_day").between(F.to_date(F.lit(config.window.start)), F.to_date(F.lit(config.window.end)))
-    )
-    current = current.select(*[current[f.name].cast(f.dataType).alias(f.name) for f in schemas.TXN_LOG.fields])
+    current = read_current(spark, current_path)
     return detect.Detection(current, t.txn_history, t.hand_users, t.hand_results, config.window, current=True)

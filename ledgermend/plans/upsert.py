@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermend import schemas
 from ledgermend.config import DEFAULT_CONFIG, RepairConfig
 from ledgermend.session import output_path
 from ledgermend.sources.tables import Ledger
-from ledgermend.streaming import versioned
-from ledgermend.streaming.jobs import merge_latest
+from ledgermend.streaming import blocks
 
 
 def upsert_log(spark: SparkSession, increment: DataFrame, target: str) -> DataFrame:
-    """Merge ``increment`` into the table at ``target`` and return the new current version.
+    """Merge ``increment`` into the current-state table at ``target`` and return the table.
 
     An older version never overwrites a newer one, exact copies change nothing, and merging the
     same increment again yields the same rows, so increments may arrive in any order or twice.
-    One writer per target at a time. Versions are partitioned by the request's created day, so
-    detection over the current-state table prunes to the days of its window
-    (``plans.detection.detection_from_current``).
+    Only the request-id blocks the increment touches are rewritten. One writer per target.
     """
-    version, current = versioned.read_latest(spark, target, schemas.TXN_LOG)
-    return versioned.write_version(merge_latest(current, increment), target, version + 1, day_of="created_date")
+    staging = output_path(spark, "work", "upsert_staging", uuid.uuid4().hex)
+    blocks.upsert_blocks(spark, increment, target, staging)
+    return blocks.read_current(spark, target)
 
 
 def txn_log_upsert(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:

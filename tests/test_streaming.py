@@ -71,7 +71,7 @@ def test_restart_resumes_without_loss_or_repeat(spark):
 
 def test_upsert_increments_in_any_order(spark):
     staged, _ = _split_log(spark, "sf0.01", 3)
-    target = tempfile.mkdtemp(prefix="ledgermend-upsert-")
+    target = os.path.join(tempfile.mkdtemp(prefix="ledgermend-upsert-"), "current")
     for p in (2, 0, 1, 0):
         inc = spark.read.schema(schemas.TXN_LOG).parquet(os.path.join(staged, f"part{p}"))
         result = upsert.upsert_log(spark, inc, target)
@@ -79,22 +79,44 @@ def test_upsert_increments_in_any_order(spark):
     assert_same_rows(spark_rows(result), expected)
 
 
-def test_detection_from_current_state_prunes_and_matches(spark, sf001):
+def test_detection_from_current_state_matches_and_pushes_the_window(spark, sf001):
     from ledgermend.plans import detection
-    from ledgermend.streaming import versioned
 
-    target = tempfile.mkdtemp(prefix="ledgermend-current-")
+    target = os.path.join(tempfile.mkdtemp(prefix="ledgermend-current-"), "current")
     inc = spark.read.schema(schemas.TXN_LOG).parquet(os.path.join(sf001, "txn_log.parquet"))
     upsert.upsert_log(spark, inc, target)
-    version = versioned.committed_versions(spark, target)[-1]
-    det = detection.detection_from_current(spark, f"{target}/v={version}", sf001)
-    got = det.plain_candidates()
-    expected = detection.plain_candidates(spark, sf001)
-    assert_same_rows(spark_rows(got), spark_rows(expected))
+    det = detection.detection_from_current(spark, target, sf001)
+    assert_same_rows(spark_rows(det.plain_candidates()), spark_rows(detection.plain_candidates(spark, sf001)))
     import contextlib
     import io
 
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         det.open_debits().explain("formatted")
-    assert "PartitionFilters: [isnotnull(created_date_day" in buf.getvalue()
+    assert "PushedFilters: [IsNotNull(created_date), GreaterThanOrEqual(created_date" in buf.getvalue()
+
+
+def test_upsert_rewrites_only_touched_blocks(spark, tmp_out):
+    from ledgermend.streaming import blocks
+
+    target = os.path.join(tmp_out, "current")
+    # Made-up log rows for the test: ids in two blocks, then an update touching only one.
+    def rows(*spec):
+        import datetime as dt
+        from decimal import Decimal
+
+        at = dt.datetime(2025, 5, 24, 12)
+        return spark.createDataFrame(
+            [(i, "OMAHA", "RING", Decimal("1.00"), 1, 1, 2, Decimal(a), "t", 176, 294, 1, "{}", "{}", at,
+              at + dt.timedelta(seconds=v)) for i, a, v in spec],
+            schemas.TXN_LOG,
+        )
+
+    blocks.upsert_blocks(spark, rows((1, "1.00", 0), (5, "5.00", 0)), target, f"{tmp_out}/s1", block_size=4)
+    untouched = [f for f in os.listdir(os.path.join(target, "id_block=1"))]
+    blocks.upsert_blocks(spark, rows((1, "9.00", 1), (2, "2.00", 0)), target, f"{tmp_out}/s2", block_size=4)
+    assert sorted(os.listdir(os.path.join(target, "id_block=1"))) == sorted(untouched)
+    got = {r["evchop_id"]: r["transaction_amount"] for r in blocks.read_current(spark, target).collect()}
+    from decimal import Decimal
+
+    assert got == {1: Decimal("9.00"), 2: Decimal("2.00"), 5: Decimal("5.00")}
