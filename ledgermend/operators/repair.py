@@ -72,8 +72,10 @@ def build_stuck_refund(stuck: DataFrame, leading: tuple[str, ...] = ("transactio
     )
 
 
-def build_splash_credit(sheet: DataFrame) -> DataFrame:
-    """Credit from a splash sheet's stated amounts; the id is always rebuilt from hand and table."""
+def build_splash_credit(sheet: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Credit from a splash sheet's stated amounts; the id is always rebuilt from hand and table.
+
+    ``keep`` names sheet columns carried along unchanged after the request fields."""
     return sheet.select(
         "file_id",
         "line_no",
@@ -92,6 +94,7 @@ def build_splash_credit(sheet: DataFrame) -> DataFrame:
         credit_total(
             F.col("evchop_fees"), F.col("remaining_pot_after_rake"), F.col("remaining_splash_drop_amount")
         ).alias("credit_total"),
+        *keep,
     )
 
 

@@ -15,7 +15,7 @@ from ledgermend.config import DEFAULT_CONFIG, RepairConfig
 from ledgermend.functions.money import remaining_splash, to_long, to_money_number
 from ledgermend.operators import crosscheck, repair
 from ledgermend.operators.versions import distinct_postings, latest_versions
-from ledgermend.plans.sinks import plan_path, write_plan, write_table
+from ledgermend.plans.sinks import write_outcomes, write_plan
 from ledgermend.schemas import MONEY, MONEY_SUM
 from ledgermend.sources import exports
 from ledgermend.sources.tables import Ledger
@@ -51,18 +51,10 @@ def _files(spark: SparkSession, source: str) -> DataFrame:
 
 def ingest_json_exports(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Plain and stuck JSON exports as one typed table; invalid elements quarantined with a reason."""
-    typed = write_table(
-        exports.typed_log_exports(_files(spark, source)),
-        plan_path(spark, "ingest_json_exports", "staged"),
-    )
-    write_table(
-        typed.where(F.col("reason").isNotNull()).select("file_id", "kind", "row_index", "reason"),
-        plan_path(spark, "ingest_json_exports", "quarantine"),
-    )
-    return write_table(
-        typed.where(F.col("reason").isNull()).select(*JSON_EXPORT_COLUMNS),
-        plan_path(spark, "ingest_json_exports", "table"),
-    )
+    typed = exports.typed_log_exports(_files(spark, source))
+    outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined")
+    written, _ = write_outcomes(typed.select(*JSON_EXPORT_COLUMNS, "reason"), "ingest_json_exports", outcome)
+    return written.where(F.col("outcome") == "loaded").select(*JSON_EXPORT_COLUMNS)
 
 
 def _stuck_elements(spark: SparkSession, source: str) -> DataFrame:
@@ -74,21 +66,16 @@ def _stuck_elements(spark: SparkSession, source: str) -> DataFrame:
     ).withColumnRenamed("game_type", "mini_game_type")
 
 
-def stuck_refunds(elements: DataFrame) -> DataFrame:
-    return repair.build_stuck_refund(
-        elements.where(F.col("reject").isNull()), leading=("file_id", "row_index", "transaction_id")
-    )
-
-
 def stuck_refund_run(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whole stuck-table flow from JSON exports: each stuck debit mirrored into a full refund, no fee."""
     elements = _stuck_elements(spark, source)
-    write_table(
-        elements.where(F.col("reject").isNotNull()).select("file_id", "row_index", F.col("reject").alias("reason")),
-        plan_path(spark, "stuck_refund_run", "quarantine"),
+    rows = repair.build_stuck_refund(
+        elements.withColumnRenamed("reject", "rejected_for"),
+        leading=("file_id", "row_index", "transaction_id", "rejected_for"),
     )
-    written, _ = write_plan(stuck_refunds(elements), "stuck_refund_run", F.col("credit_total"))
-    return written
+    outcome = F.when(F.col("rejected_for").isNull(), "planned").otherwise("rejected")
+    written, _ = write_outcomes(rows, "stuck_refund_run", outcome, F.col("credit_total"), "planned")
+    return written.where(F.col("outcome") == "planned").drop("outcome", "rejected_for")
 
 
 def stuck_totals(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -109,18 +96,10 @@ def stuck_totals(spark: SparkSession, source: str, config: RepairConfig = DEFAUL
 
 def ingest_splash_sheets(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Splash sheets of every layout as one typed table by header name; junk rows quarantined."""
-    typed = write_table(
-        exports.typed_sheets(_files(spark, source), blank_amount_is_zero=False),
-        plan_path(spark, "ingest_splash_sheets", "staged"),
-    )
-    write_table(
-        typed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason"),
-        plan_path(spark, "ingest_splash_sheets", "quarantine"),
-    )
-    return write_table(
-        typed.where(F.col("reason").isNull()).select(*SHEET_COLUMNS),
-        plan_path(spark, "ingest_splash_sheets", "table"),
-    )
+    typed = exports.typed_sheets(_files(spark, source), blank_amount_is_zero=False)
+    outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined")
+    written, _ = write_outcomes(typed.select(*SHEET_COLUMNS, "reason"), "ingest_splash_sheets", outcome)
+    return written.where(F.col("outcome") == "loaded").select(*SHEET_COLUMNS)
 
 
 def sheet_table(spark: SparkSession, source: str) -> DataFrame:
@@ -141,13 +120,10 @@ def _splash_rows(spark: SparkSession, source: str) -> DataFrame:
 def splash_repair_run(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whole splash flow: sheets of three layouts to written dry-run credits with rebuilt ids."""
     rows = _splash_rows(spark, source)
-    write_table(
-        rows.where(F.col("reject").isNotNull()).select("file_id", "line_no", F.col("reject").alias("reason")),
-        plan_path(spark, "splash_repair_run", "quarantine"),
-    )
-    requests = repair.build_splash_credit(rows.where(F.col("reject").isNull()))
-    written, _ = write_plan(requests, "splash_repair_run", F.col("credit_total"))
-    return written
+    requests = repair.build_splash_credit(rows.withColumnRenamed("reject", "rejected_for"), keep=("rejected_for",))
+    outcome = F.when(F.col("rejected_for").isNull(), "planned").otherwise("rejected")
+    written, _ = write_outcomes(requests, "splash_repair_run", outcome, F.col("credit_total"), "planned")
+    return written.where(F.col("outcome") == "planned").drop("outcome", "rejected_for")
 
 
 def splash_totals(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -13,7 +13,7 @@ from ledgermend.operators.candidates import _OPEN_CTE, _PAYLOAD_AMOUNTS
 from ledgermend.operators.detect import PLAIN_CANDIDATES_SQL, Detection
 from ledgermend.operators.versions import latest_versions
 from ledgermend.plans.detection import detection
-from ledgermend.plans.sinks import plan_path, write_plan, write_table
+from ledgermend.plans.sinks import write_outcomes, write_plan, write_table
 from ledgermend.schemas import MONEY_SUM, TXN_LOG_COLUMNS
 from ledgermend.session import output_path
 from ledgermend.sources.tables import Ledger
@@ -83,10 +83,9 @@ def pending_requests(spark: SparkSession, source: str, config: RepairConfig = DE
     t = Ledger(spark, source)
     det = detection(spark, source, config)
     pending = pending_from(det, t.txn_log, config)
-    written = write_table(pending, plan_path(spark, "pending_requests", "all"))
-    write_table(written.where(F.col("status") == "pending"), plan_path(spark, "pending_requests", "pending"))
-    write_table(written.where(F.col("status") == "conflict"), plan_path(spark, "pending_requests", "conflicts"))
-    return written
+    # One pass: pending requests and conflicts land in separate partitions of one table.
+    written, _ = write_outcomes(pending, "pending_requests", F.col("status"))
+    return written.drop("outcome")
 
 
 def request_validation_run(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -96,10 +95,9 @@ def request_validation_run(spark: SparkSession, source: str, config: RepairConfi
     checked = repair.validate_requests(requests, t.enum_codes).select(
         "evchop_id", "transaction_id", "mini_game_code", "tournament_code", "reasons", "valid"
     )
-    written = write_table(checked, plan_path(spark, "request_validation_run", "checked"))
-    write_table(written.where("valid"), plan_path(spark, "request_validation_run", "valid"))
-    write_table(written.where(~F.col("valid")), plan_path(spark, "request_validation_run", "invalid"))
-    return written
+    outcome = F.when(F.col("valid"), "valid").otherwise("invalid")
+    written, _ = write_outcomes(checked, "request_validation_run", outcome)
+    return written.drop("outcome")
 
 
 def reconciliation_request_run(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:

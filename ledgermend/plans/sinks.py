@@ -57,3 +57,34 @@ def write_plan(
 def write_repair_plan(requests: DataFrame, name: str, amount: Column | None = None) -> tuple[DataFrame, dict]:
     """Dry run: record every request of a flow in its plan table with totals; nothing is sent."""
     return write_plan(requests, name, amount if amount is not None else F.col("credit_total"))
+
+
+def write_outcomes(
+    df: DataFrame,
+    name: str,
+    outcome: Column,
+    amount: Column | None = None,
+    counted: str | None = None,
+) -> tuple[DataFrame, dict]:
+    """Write every row once, partitioned by ``outcome`` (for example accepted / rejected), in one pass.
+
+    Returns the written table (with its ``outcome`` column) and totals observed in the same pass:
+    rows per outcome and, when ``counted`` names an outcome, the exact sum of ``amount`` over it.
+    """
+    spark = df.sparkSession
+    out = df.withColumn("outcome", outcome)
+    obs = Observation(f"{name}_outcomes")
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if counted is not None:
+        picked = F.col("outcome") == F.lit(counted)
+        aggs.append(F.count(F.when(picked, 1)).alias("requests"))
+        aggs.append(
+            F.coalesce(F.sum(F.when(picked, amount if amount is not None else F.lit(0))), F.lit(0))
+            .cast(MONEY_SUM)
+            .alias("credit_total")
+        )
+    path = plan_path(spark, name, "outcomes")
+    out.observe(obs, *aggs).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    totals = obs.get
+    log.info("%s: %s", name, totals)
+    return spark.read.schema(out.schema).parquet(path), totals
