@@ -125,15 +125,14 @@ def _settled_keys(spark: SparkSession, ack_path: str) -> DataFrame | None:
 FLOW_ORDER = ("stuck", "splash", "plain")
 
 
-def credit_requests(spark: SparkSession, plans: dict[str, str], config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+def credit_requests(plans: dict[str, DataFrame], config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Written plans of several flows as one request list, one request per (id, type).
 
     An id planned by more than one flow is sent once, by the first flow in stuck, splash, plain
     order, the same order the routing report uses.
     """
     parts = []
-    for flow, path in plans.items():
-        plan = spark.read.parquet(path)
+    for flow, plan in plans.items():
         body = F.to_json(F.struct(*[F.col(c) for c in plan.columns]))
         parts.append(
             plan.select(
@@ -160,18 +159,19 @@ def credit_delivery_run(
     transport: Transport = dry_run,
 ) -> DataFrame:
     """Write the plain, splash and stuck plans, then deliver them (dry run unless a transport is given)."""
+    requests = credit_requests(written_credit_plans(spark, source, config), config)
+    return deliver(requests, transport, output_path(spark, "deliveries", "credits"))
+
+
+def written_credit_plans(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """Write the plain, splash and stuck credit plans and return them as written."""
     from ledgermend.plans import exports, repair
 
-    repair.plain_repair_run(spark, source, config)
-    exports.splash_repair_run(spark, source, config)
-    repair.stuck_refund_from_log(spark, source, config)
-    plans = {
-        "plain": output_path(spark, "plans", "plain_repair_run", "requests"),
-        "splash": output_path(spark, "plans", "splash_repair_run", "requests"),
-        "stuck": output_path(spark, "plans", "stuck_refund_from_log", "requests"),
+    return {
+        "plain": repair.plain_repair_run(spark, source, config),
+        "splash": exports.splash_repair_run(spark, source, config),
+        "stuck": repair.stuck_refund_from_log(spark, source, config),
     }
-    requests = credit_requests(spark, plans, config)
-    return deliver(requests, transport, output_path(spark, "deliveries", "credits"))
 
 
 # --- partner batches -----------------------------------------------------------------------------------
@@ -186,8 +186,7 @@ def partner_delivery_run(
     """Send stored partner batches once each; record the batch flag and every user's result."""
     from ledgermend.plans import exports
 
-    exports.partner_replay_run(spark, source, config)
-    plan = spark.read.parquet(output_path(spark, "plans", "partner_replay_run", "requests"))
+    plan = exports.partner_replay_run(spark, source, config, keep_payload=True)
     requests = plan.select(
         F.lit("partner").alias("flow"),
         "transaction_id",
@@ -234,10 +233,7 @@ def delivery_status(requests: DataFrame, ack_path: str) -> DataFrame:
 
 def delivery_status_report(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the credit plans, deliver them as a dry run, and report the latest status per flow."""
-    credit_delivery_run(spark, source, config)
-    plans = {
-        "plain": output_path(spark, "plans", "plain_repair_run", "requests"),
-        "splash": output_path(spark, "plans", "splash_repair_run", "requests"),
-        "stuck": output_path(spark, "plans", "stuck_refund_from_log", "requests"),
-    }
-    return delivery_status(credit_requests(spark, plans, config), output_path(spark, "deliveries", "credits"))
+    requests = credit_requests(written_credit_plans(spark, source, config), config)
+    ack = output_path(spark, "deliveries", "credits")
+    deliver(requests, dry_run, ack)
+    return delivery_status(requests, ack)

@@ -187,7 +187,9 @@ def partner_batches(spark: SparkSession, source: str, config: RepairConfig = DEF
     ).withColumn("credit_amount", F.coalesce(F.col("_sum"), F.lit(0).cast(MONEY_SUM))).drop("_sum")
 
 
-def partner_replay_run(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+def partner_replay_run(
+    spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG, keep_payload: bool = False
+) -> DataFrame:
     """Whole partner flow: each stored batch recorded unchanged as a request to replay, with a count.
 
     The written plan keeps the payload text exactly as exported; the returned rows summarise it.
@@ -198,7 +200,7 @@ def partner_replay_run(spark: SparkSession, source: str, config: RepairConfig =
     )
     written, totals = write_plan(batches, "partner_replay_run", F.col("credit_amount"))
     log.info("partner batches: %s, credit total %s", totals["requests"], totals["credit_total"])
-    return written.drop("payload")
+    return written if keep_payload else written.drop("payload")
 
 
 def flatten_partner_credits(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ledgermend.plans import cycle, delivery, exports, repair
-from ledgermend.session import output_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,9 +25,7 @@ class FlakyWallet:
 
 
 def test_credit_delivery_records_every_outcome_and_resumes(spark, sf001, tmp_out):
-    repair.plain_repair_run(spark, sf001)
-    plans = {"plain": output_path(spark, "plans", "plain_repair_run", "requests")}
-    requests = delivery.credit_requests(spark, plans)
+    requests = delivery.credit_requests({"plain": repair.plain_repair_run(spark, sf001)})
     ids = sorted(r["transaction_id"] for r in requests.select("transaction_id").collect())
     assert len(ids) == len(set(ids)) >= 3
     wallet = FlakyWallet(ids[0], ids[1])
@@ -55,8 +52,7 @@ def test_partner_delivery_records_user_results(spark, sf001, tmp_out):
             "splashUserResponse": [{"userId": c["userId"], "response": True, "idempotent": False} for c in credits],
         }
 
-    exports.partner_replay_run(spark, sf001)
-    plan = spark.read.parquet(output_path(spark, "plans", "partner_replay_run", "requests"))
+    plan = exports.partner_replay_run(spark, sf001, keep_payload=True)
     requests = plan.select(
         F.lit("partner").alias("flow"), "transaction_id",
         F.col("splash_transaction_type").alias("transaction_type"), F.col("payload").alias("request"),
@@ -81,9 +77,7 @@ def test_entry_run_reports_four_flows(spark, sf001):
 
 
 def test_delivery_status_counts_every_planned_request(spark, sf001, tmp_out):
-    repair.plain_repair_run(spark, sf001)
-    plans = {"plain": output_path(spark, "plans", "plain_repair_run", "requests")}
-    requests = delivery.credit_requests(spark, plans)
+    requests = delivery.credit_requests({"plain": repair.plain_repair_run(spark, sf001)})
     ids = sorted(r["transaction_id"] for r in requests.select("transaction_id").collect())
     ack = f"{tmp_out}/acks"
     before = {r["status"]: r["requests"] for r in delivery.delivery_status(requests, ack).collect()}
