@@ -133,7 +133,7 @@ def late_closers(det: Detection) -> DataFrame:
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
 
-_OPEN_CTE = """
+OPEN_CTE = """
 log AS (SELECT * FROM txn_log QUALIFY row_number() OVER (PARTITION BY evchop_id ORDER BY last_updated_date DESC) = 1),
 w AS (SELECT * FROM log WHERE created_date BETWEEN TIMESTAMP '2025-05-22 06:00:00' AND TIMESTAMP '2025-05-27 20:00:00'),
 debits AS (SELECT * FROM w WHERE transaction_type_id = 176 AND is_processed <> 0 AND transaction_id IS NOT NULL
@@ -147,7 +147,7 @@ chosen AS (SELECT od.transaction_id, od.hand_id, od.debit_amount, d.*  EXCLUDE (
 hist AS (SELECT DISTINCT * FROM txn_history)
 """
 
-_PAYLOAD_AMOUNTS = """
+PAYLOAD_AMOUNTS = """
 CASE WHEN json_valid(payload) AND starts_with(ltrim(payload), '{')
      THEN COALESCE(TRY_CAST(json_extract_string(payload, '$.evChopDebitAmount.potAfterRake') AS DECIMAL(18,2)),
                    TRY_CAST(TRY_CAST(json_extract_string(payload, '$.evChopDebitAmount.potAfterRake') AS DOUBLE) AS DECIMAL(18,2)))
@@ -159,7 +159,7 @@ CASE WHEN json_valid(payload) AND starts_with(ltrim(payload), '{')
 """
 
 SPLASH_CANDIDATES_SQL = f"""
-WITH {_OPEN_CTE}
+WITH {OPEN_CTE}
 SELECT h.evchop_transaction_id, h.transaction_id, h.hand_id, h.table_id, h.transaction_amount AS splash_drop_amount,
        od.debit_amount AS debit_pot_after_rake, h.created_date
 FROM hist h JOIN od ON h.transaction_id = od.transaction_id
@@ -168,16 +168,16 @@ WHERE h.created_date BETWEEN TIMESTAMP '2025-05-22 06:00:00' AND TIMESTAMP '2025
 """
 
 STUCK_CANDIDATES_SQL = f"""
-WITH {_OPEN_CTE}
-SELECT transaction_id, evchop_id, hand_id, table_id, {_PAYLOAD_AMOUNTS}, created_date
+WITH {OPEN_CTE}
+SELECT transaction_id, evchop_id, hand_id, table_id, {PAYLOAD_AMOUNTS}, created_date
 FROM chosen c
 WHERE NOT EXISTS (SELECT 1 FROM hand_results r WHERE r.game_id = c.hand_id)
 """
 
 STUCK_REFUND_FROM_LOG_SQL = f"""
-WITH {_OPEN_CTE},
+WITH {OPEN_CTE},
 s AS (SELECT transaction_id, evchop_id, hand_id, table_id, big_blind, game_type AS mini_game_type, tournament_type,
-             {_PAYLOAD_AMOUNTS}
+             {PAYLOAD_AMOUNTS}
       FROM chosen c WHERE NOT EXISTS (SELECT 1 FROM hand_results r WHERE r.game_id = c.hand_id))
 SELECT transaction_id, evchop_id, hand_id, table_id, big_blind, mini_game_type, tournament_type,
        0::BIGINT AS no_of_user, pot_after_rake, splash_drop_amount, 0.00::DECIMAL(18,2) AS evchop_fees,
@@ -187,7 +187,7 @@ FROM s
 """
 
 LATE_CLOSERS_SQL = f"""
-WITH {_OPEN_CTE}
+WITH {OPEN_CTE}
 SELECT transaction_id, min(created_date) AS first_closer_at,
        arg_min(transaction_type_id, (created_date, transaction_type_id)) AS closer_type, count(*) AS closers
 FROM log

@@ -294,7 +294,7 @@ WHERE transaction_id NOT IN (SELECT transaction_id FROM w WHERE transaction_type
 GROUP BY transaction_id
 """
 
-_OPEN_IDS_CTE = f"""
+OPEN_IDS_CTE = f"""
 log AS ({LATEST_LOG_SQL}),
 w AS (SELECT * FROM log WHERE created_date BETWEEN TIMESTAMP '2025-05-22 06:00:00' AND TIMESTAMP '2025-05-27 20:00:00'),
 open_ids AS (
@@ -311,12 +311,12 @@ markers AS (
 """
 
 OPEN_MARKERS_SQL = f"""
-WITH {_OPEN_IDS_CTE}
+WITH {OPEN_IDS_CTE}
 SELECT evchop_transaction_id, transaction_id, hand_id, table_id, created_date FROM markers
 """
 
 CANDIDATE_LOG_ROWS_SQL = f"""
-WITH {_OPEN_IDS_CTE}
+WITH {OPEN_IDS_CTE}
 SELECT evchop_id, transaction_id, hand_id, table_id, transaction_type_id, transaction_amount, created_date
 FROM w WHERE transaction_id IN (SELECT transaction_id FROM markers)
 """
@@ -327,8 +327,8 @@ WHERE evchop_fee >= 0 AND started >= TIMESTAMP '2025-05-22 06:00:00'
 GROUP BY game_id
 """
 
-_HAND_FACTS_CTE = f"""
-{_OPEN_IDS_CTE},
+HAND_FACTS_CTE = f"""
+{OPEN_IDS_CTE},
 counts AS (
   SELECT game_id, count(*) AS no_of_user FROM hand_users
   WHERE game_id IN (SELECT hand_id FROM markers)
@@ -342,12 +342,12 @@ facts AS (SELECT c.game_id, c.no_of_user, r.evchop_profit_loss, r.evchop_fee
 """
 
 HAND_FACTS_SQL = f"""
-WITH {_HAND_FACTS_CTE}
+WITH {HAND_FACTS_CTE}
 SELECT * FROM facts
 """
 
 PLAIN_CANDIDATES_SQL = f"""
-WITH {_HAND_FACTS_CTE},
+WITH {HAND_FACTS_CTE},
 q1 AS (SELECT * FROM w WHERE transaction_id IN (SELECT transaction_id FROM markers))
 SELECT q1.*, f.no_of_user, f.evchop_profit_loss, f.evchop_fee,
        CAST(q1.transaction_amount + f.evchop_profit_loss AS DECIMAL(18,2)) AS remaining_pot_after_rake

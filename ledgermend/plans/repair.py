@@ -9,8 +9,8 @@ from ledgermend.config import CREDIT, DEFAULT_CONFIG, RepairConfig
 from ledgermend.functions.json import debit_amounts
 from ledgermend.functions.time import ntz
 from ledgermend.operators import candidates, repair
-from ledgermend.operators.candidates import _OPEN_CTE, _PAYLOAD_AMOUNTS
-from ledgermend.operators.detect import PLAIN_CANDIDATES_SQL, Detection
+from ledgermend.operators.candidates import OPEN_CTE, PAYLOAD_AMOUNTS
+from ledgermend.operators.detect import HAND_FACTS_CTE, PLAIN_CANDIDATES_SQL, Detection
 from ledgermend.operators.versions import latest_versions
 from ledgermend.plans.detection import detection
 from ledgermend.plans.sinks import write_outcomes, write_plan, write_table
@@ -224,10 +224,10 @@ SELECT *, len(reasons) = 0 AS valid FROM x
 """
 
 RECONCILIATION_REQUEST_RUN_SQL = f"""
-WITH {_OPEN_CTE}
+WITH {OPEN_CTE}
 SELECT transaction_id, table_id, hand_id, 'EV_CHOP' AS wallet_type, 'EvChop reconciliation' AS comment,
        big_blind, game_type AS mini_game_type, tournament_type, no_of_users AS no_of_user,
-       {_PAYLOAD_AMOUNTS}, meta_data
+       {PAYLOAD_AMOUNTS}, meta_data
 FROM (SELECT c.* EXCLUDE (hand_id), d.hand_id FROM chosen c JOIN log d ON d.evchop_id = c.evchop_id)
 """
 
@@ -237,7 +237,45 @@ SELECT evchop_id, transaction_id,
        COALESCE(json_valid(payload) AND starts_with(ltrim(payload), '{{'), false) AS payload_valid,
        CASE WHEN json_valid(payload) AND starts_with(ltrim(payload), '{{')
             THEN TRY_CAST(json_extract_string(payload, '$.handID') AS BIGINT) END AS payload_hand_id,
-       {_PAYLOAD_AMOUNTS}
+       {PAYLOAD_AMOUNTS}
 FROM log WHERE transaction_type_id = 176
 """
 
+
+_ROUTES_CTE = f"""
+{HAND_FACTS_CTE},
+od AS (SELECT transaction_id, min(hand_id) AS hand_id FROM w
+       WHERE transaction_type_id = 176 AND is_processed <> 0
+         AND transaction_id IN (SELECT transaction_id FROM open_ids)
+       GROUP BY transaction_id),
+stuck AS (SELECT transaction_id FROM od WHERE NOT EXISTS (SELECT 1 FROM hand_results r WHERE r.game_id = od.hand_id)),
+splash AS (SELECT DISTINCT transaction_id FROM hist
+           WHERE created_date BETWEEN TIMESTAMP '2025-05-22 06:00:00' AND TIMESTAMP '2025-05-27 20:00:00'
+             AND transaction_type_id = 208 AND transaction_amount > 0
+             AND transaction_id IN (SELECT transaction_id FROM open_ids)),
+plain AS (SELECT DISTINCT q1.transaction_id FROM w q1 JOIN facts f ON q1.hand_id = f.game_id
+          WHERE q1.transaction_id IN (SELECT transaction_id FROM markers)),
+routes AS (SELECT od.transaction_id, od.hand_id,
+                  CASE WHEN od.transaction_id IN (SELECT transaction_id FROM stuck) THEN 'stuck'
+                       WHEN od.transaction_id IN (SELECT transaction_id FROM splash) THEN 'splash'
+                       WHEN od.transaction_id IN (SELECT transaction_id FROM plain) THEN 'plain'
+                       ELSE 'unresolved' END AS route
+           FROM od)
+"""
+
+ROUTING_REPORT_SQL = f"""
+WITH {_ROUTES_CTE}
+SELECT transaction_id, hand_id, route FROM routes
+"""
+
+DROPPED_OPEN_DEBITS_SQL = f"""
+WITH {_ROUTES_CTE}
+SELECT transaction_id, hand_id,
+       CASE WHEN transaction_id NOT IN (SELECT transaction_id FROM markers) THEN 'no_marker'
+            WHEN NOT EXISTS (SELECT 1 FROM hand_results r WHERE r.game_id = routes.hand_id
+                             AND r.started > TIMESTAMP '2025-05-22 06:00:00') THEN 'no_result'
+            WHEN NOT EXISTS (SELECT 1 FROM hand_users u WHERE u.game_id = routes.hand_id AND u.evchop_fee >= 0
+                             AND u.started >= TIMESTAMP '2025-05-22 06:00:00') THEN 'no_participants'
+            ELSE 'other' END AS reason
+FROM routes WHERE route = 'unresolved'
+"""

@@ -22,6 +22,8 @@ CASES = [
     (repair.request_validation_run, repair.REQUEST_VALIDATION_RUN_SQL),
     (repair.reconciliation_request_run, repair.RECONCILIATION_REQUEST_RUN_SQL),
     (repair.extract_debit_amounts, repair.EXTRACT_DEBIT_AMOUNTS_SQL),
+    (repair.routing_report, repair.ROUTING_REPORT_SQL),
+    (repair.dropped_open_debits, repair.DROPPED_OPEN_DEBITS_SQL),
 ]
 
 
