@@ -55,3 +55,30 @@ def test_stuck_refund_returns_the_whole_debit(spark, sf001):
         | ~F.col("credit_total").eqNullSafe(F.col("p") + F.col("s"))
     )
     assert bad.count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    import tempfile
+
+    from ledgermend.streaming import jobs
+    from ledgermend.streaming import reference_sql as S
+    from tests.conftest import duck
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    out = spark.conf.get("ledgermend.output.dir", None)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("ledgermend.output.dir", tempfile.mkdtemp(prefix="ledgermend-zone-"))
+        con = duck(sf001)
+        for job, sql in [
+            (jobs.stream_pool_totals_hourly, S.STREAM_POOL_TOTALS_HOURLY_SQL),
+            (reports.closer_latency_stats, reports.CLOSER_LATENCY_STATS_SQL),
+            (reports.open_debit_aging, reports.OPEN_DEBIT_AGING_SQL),
+        ]:
+            assert_same_rows(spark_rows(job(spark, sf001)), con.execute(sql).fetchall(), label=job.__name__)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        if out is None:
+            spark.conf.unset("ledgermend.output.dir")
+        else:
+            spark.conf.set("ledgermend.output.dir", out)
