@@ -366,7 +366,7 @@ def export_files_from_paths(spark, paths: list[str] | str, kind: str) -> DataFra
     header stays in one row and is parsed by the same per-file steps as stored exports. ``kind``
     is one of 'plain', 'stuck', 'partner' or 'splash_sheet'.
     """
-    raw = spark.read.option("wholetext", True).text(paths)
+    raw = spark.read.text(paths, wholetext=True)
     return raw.select(
         F.xxhash64(F.input_file_name()).alias("file_id"),
         F.input_file_name().alias("file_name"),

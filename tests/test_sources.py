@@ -30,3 +30,28 @@ def test_catalog_source(spark, sf001):
     assert_same_rows(
         spark_rows(detection.open_debits(spark, f"catalog:{db}")), spark_rows(detection.open_debits(spark, sf001))
     )
+
+
+def test_export_files_on_storage_parse_like_stored_exports(spark, sf001):
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from ledgermend.sources import exports
+
+    folder = tempfile.mkdtemp(prefix="ledgermend-files-")
+    stored = pq.read_table(os.path.join(sf001, "export_files.parquet")).to_pylist()
+    paths = {}
+    for f in stored:
+        path = os.path.join(folder, f"{f['kind']}_{f['file_id']}.txt")
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            out.write(f["body"])
+        paths.setdefault(f["kind"], []).append(path)
+    files = spark.read.parquet(os.path.join(sf001, "export_files.parquet"))
+
+    sheets = exports.read_csv_sheet(spark, paths["splash_sheet"]).drop("file_id")
+    expected = exports.typed_sheets(files, blank_amount_is_zero=False).drop("file_id")
+    assert_same_rows(spark_rows(sheets), spark_rows(expected))
+
+    stuck = exports.read_json_export(spark, paths["stuck"], "stuck").drop("file_id")
+    expected = exports.typed_log_exports(files).where(F.col("kind") == "stuck").drop("file_id")
+    assert_same_rows(spark_rows(stuck), spark_rows(expected))
