@@ -82,3 +82,29 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
             spark.conf.unset("ledgermend.output.dir")
         else:
             spark.conf.set("ledgermend.output.dir", out)
+
+
+def test_balance_lookups_match_the_bulk_breakup(spark, sf001):
+    from ledgermend.operators import reports as ops
+    from ledgermend.operators.versions import distinct_entries
+    from ledgermend.sources.tables import Ledger
+
+    entries = distinct_entries(Ledger(spark, sf001).wallet_entries)
+    some = entries.select("user_id", "partner_id").distinct().orderBy("user_id", "partner_id").limit(5)
+    lookups = some.withColumn("coin_types", F.array(F.lit("CASH"), F.lit("FPP_BONUS")))
+    got = ops.balance_breakup(entries, lookups)
+    full = ops.balance_breakup(entries).join(some, ["user_id", "partner_id"], "left_semi").where(
+        F.col("coin_type").isin("CASH", "FPP_BONUS")
+    )
+    assert_same_rows(spark_rows(got), spark_rows(full))
+
+
+def test_cluster_settings_scale_with_input():
+    from ledgermend.session import cluster_conf
+
+    small = cluster_conf(10 * 1024**3, executors=10)
+    large = cluster_conf(100 * 1024**4, executors=1000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 80
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert large["spark.sql.autoBroadcastJoinThreshold"] == "-1"
+    assert large["spark.speculation"] == "false"
