@@ -143,6 +143,16 @@ def _size_fits(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
 
+def _entries_needed(n_a: Column, n_b: Column) -> Column:
+    """Leading entries that two sets must share at least: the overlap needed less what can follow them."""
+
+    def after_prefix(n: Column) -> Column:
+        return F.ceil(PERCENT * n / 100.0 - 1e-9) - 1
+
+    overlap = F.ceil(PERCENT * (n_a + n_b) / (100.0 + PERCENT) - 1e-9)
+    return overlap - F.greatest(after_prefix(n_a), after_prefix(n_b))
+
+
 def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a, b`` as set ids) whose whole sets are similar enough."""
     pairs = checkpointed(pairs)
@@ -179,9 +189,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     entries = checkpointed(entries)
 
+    # A hub is worth a comparison if the entries shared with it could reach the bound; else the next step decides.
     hubs = (
         entries.where(F.col("id") != F.col("hub")["id"]).where(_size_fits(F.col("n"), F.col("hub")["n"]))
-        .groupBy("id", F.col("hub")["id"].alias("hub")).agg(F.count(F.lit(1)).alias("met"))
+        .groupBy("id", F.col("hub")["id"].alias("hub"))
+        .agg(F.count(F.lit(1)).alias("met"), F.first(_entries_needed(F.col("n"), F.col("hub")["n"])).alias("needed"))
+        .where("met >= needed")
         .groupBy("id").agg(F.max(F.struct("met", "hub"))["hub"].alias("hub"))
     )
     to_hubs = checkpointed(_similar(docs, hubs.select(F.col("id").alias("a"), F.col("hub").alias("b"))))
@@ -198,14 +211,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     left = apart.where("root <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "root")])
     right = apart.select("shingle", "main", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "root")])
     n_a, n_b = F.col("n_a"), F.col("n_b")
-    least = F.ceil(PERCENT * (n_a + n_b) / (100.0 + PERCENT) - 1e-9)
-    beyond = F.greatest(n_a - _prefix(n_a), n_b - _prefix(n_b))
     rest = (
         left.join(right, "shingle")
         .where(F.col("root_a") != F.col("root_b")).where(_size_fits(n_a, n_b))
         .where((F.col("root_b") == F.col("main")) | (F.col("id_a") < F.col("id_b")))
         .groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("met"), F.first(least - beyond).alias("needed"))
+        .agg(F.count(F.lit(1)).alias("met"), F.first(_entries_needed(n_a, n_b)).alias("needed"))
         .where("met >= needed").select("a", "b")
     )
     groups = components(to_hubs.union(_similar(docs, rest)))
@@ -220,10 +231,6 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _prefix(n: Column) -> Column:
-    return n - F.ceil(PERCENT * n / 100.0 - 1e-9) + 1
-
-
 def join_documents(spark: SparkSession, source: str) -> DataFrame:
     """Component of every document."""
     return near_duplicates(spark.read.parquet(f"{source}/documents.parquet"))
