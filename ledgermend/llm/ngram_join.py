@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.llm.components import components
-from ledgermend.llm.storage import checkpointed
+from ledgermend.llm.storage import checkpointed, free_name
 from ledgermend.llm.words import Texts, chunks, mix, windows
 
 WIDTH = 5
@@ -237,13 +237,16 @@ def join_documents(spark: SparkSession, source: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without near duplicates: of each component the document with the smallest id stays.
+    """``docs`` without near duplicates: of each component one document stays, chosen by a hash.
 
-    Of rows that repeat an id one stays; rows without an id stay.
+    A document is told by its id and text together, so rows that share an id but not their text are judged
+    each on its own. Of rows that repeat both, one stays.
     """
-    found = checkpointed(near_duplicates(docs))
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, docs["doc_id"].cast("long") == dropped["doc_id"], "left_anti")
-    if found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    found = checkpointed(near_duplicates(docs.select(key.alias("doc_id"), "text")))
+    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped")).distinct()
+    kept = docs.join(dropped, key == dropped["dropped"], "left_anti")
+    if found.groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    name = free_name(docs, "key")
+    return kept.withColumn(name, key).dropDuplicates([name]).drop(name)

@@ -141,4 +141,4 @@ def keep_accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = learn(measured(docs), labels)
     name = free_name(docs, "statistics")
     scored = docs.withColumn(name, ratio_column(F.col("text").cast("string")))
-    return scored.where(model.score(F.col(name)) >= ACCEPT_SCORE).select(*[docs[c] for c in docs.columns])
+    return scored.where(model.score(F.col(name)) >= ACCEPT_SCORE).drop(name)

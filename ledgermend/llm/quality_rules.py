@@ -193,5 +193,4 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the rules, with all their columns."""
     name = free_name(docs, "verdict")
     scored = docs.withColumn(name, judged(F.col("text").cast("string"), learn(docs, labels)))
-    return scored.where(~base_failed(F.col(name)) & (F.col(name)["probability"] >= KEEP_PROBABILITY)).select(
-        *[docs[c] for c in docs.columns])
+    return scored.where(~base_failed(F.col(name)) & (F.col(name)["probability"] >= KEEP_PROBABILITY)).drop(name)

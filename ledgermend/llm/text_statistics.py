@@ -108,13 +108,14 @@ def ratios(texts: Texts) -> dict[str, np.ndarray]:
         "line_share": texts.count(_LINE) / words,
         "repeated_line_share": counts["n_dup_lines"] / np.maximum(texts.count(_LINE) + 1, 1),
         "repeated_word_share": counts["n_repeat_words"] / words,
-        "distinct_word_share": _distinct(texts.owner, hashes, n) / words,
+        # Logarithms, because the plain share of distinct words falls with the length of any text.
+        "vocabulary": np.log1p(_distinct(texts.owner, hashes, n)) / np.log1p(words),
     }
 
 
 RATIO_NAMES = (
     "log_words", "word_length", "symbol_share", "upper_share", "digit_share", "mark_share", "stop_share",
-    "line_share", "repeated_line_share", "repeated_word_share", "distinct_word_share",
+    "line_share", "repeated_line_share", "repeated_word_share", "vocabulary",
 )
 
 
