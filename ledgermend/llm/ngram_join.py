@@ -161,11 +161,12 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     cells = ids.select(F.shiftrightunsigned("id", int(_CELLS)).alias("cell")).distinct().toArrow()["cell"]
     wanted = np.zeros(1 << CELL_BITS, dtype=bool)
     wanted[np.asarray(cells)] = True
-    sets = docs.mapInArrow(_wanted_sets(wanted), "id long, shingles array<long>").join(ids.distinct(), "id", "left_semi")
-    sets = checkpointed(sets.groupBy("id").agg(F.first("shingles").alias("shingles")))
+    sets = docs.mapInArrow(_wanted_sets(wanted), "id long, shingles array<long>").groupBy("id").agg(
+        F.first("shingles").alias("shingles"))
     common = F.size(F.array_intersect("of_a", "of_b"))
+    # Merge joins, so that both read the sets from one exchange.
     return (
-        pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+        pairs.join(sets.toDF("a", "of_a").hint("merge"), "a").join(sets.toDF("b", "of_b").hint("merge"), "b")
         .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both"))
         .where(100 * F.col("common") >= PERCENT * (F.col("both") - F.col("common")))
         .select("a", "b")
@@ -182,10 +183,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     commonness[np.asarray(full["cell"])] = np.log2(np.asarray(full["hits"]) + 1.0).astype(np.uint64) << np.uint64(58)
 
     column = "PARTITION BY shingle"
-    entries = (
+    entries = checkpointed(
         docs.mapInArrow(_entries(commonness), "shingle long, id long, n long")
-        .selectExpr("*", f"min(struct(id, n)) OVER ({column}) AS hub", f"max(id) OVER ({column}) AS last")
-        .where("hub.id <> last").select("shingle", "id", "n", "hub").distinct()
+        .selectExpr("*", f"count(*) OVER ({column}) AS fill", f"min(id) OVER ({column}) <> max(id) OVER ({column}) AS shared")
+        .where("shared").select("shingle", "id", "n", "fill").distinct()
+    )
+
+    # The hub of a column is the set that has most in common with others: a group's original rather than a copy
+    # with many changes.
+    central = entries.groupBy("id").agg((F.sum("fill") / F.first("n")).alias("support"))
+    entries = (
+        entries.join(central, "id")
+        .selectExpr("shingle", "id", "n", f"max(struct(support, id, n)) OVER ({column}) AS hub")
     )
     entries = checkpointed(entries)
 
