@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgermend.llm.storage import checkpointed, create_file, map_file, new_folder, open_file
+from ledgermend.llm.storage import checkpointed, create_file, join_lookup, map_file, new_folder, open_file
 
 BLOCK_LINES = 1000
 DEDUPE_FROM_BYTES = 0
@@ -139,14 +139,14 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z",
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     plain = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          html.alias("html"), F.sha1(html.cast("binary")).alias("sha1"))
-    # Only payloads that several pages share need the join; they are few against all pages.
-    shared = (
+    # Only payloads that several pages share need the join. While they are few, it moves no payload.
+    shared = checkpointed(
         plain.where(F.octet_length("html") >= dedupe_from_bytes)
         .groupBy("sha1").agg(F.count(F.lit(1)).alias("n"), F.max("page_id").alias("original"))
-        .where("n > 1 AND original IS NOT NULL").select("sha1", "original")
+        .where("n > 1 AND original IS NOT NULL").select(F.col("sha1").alias("of"), "original")
     )
     ready = (
-        plain.join(shared, "sha1", "left")
+        join_lookup(plain, shared, plain["sha1"] == shared["of"], "left")
         .select(url_key(F.col("url")).alias("key"), "page_id", "url", "html", "sha1",
                 F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original")).alias("original"))
         .repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
