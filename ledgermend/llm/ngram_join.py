@@ -191,10 +191,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     # The hub of a column is the set that has most in common with others: a group's original rather than a copy
     # with many changes.
-    central = entries.groupBy("id").agg((F.sum("fill") / F.first("n")).alias("support"))
+    central = entries.groupBy("id").agg(
+        (F.sum("fill") / F.first("n")).alias("support"), F.count(F.lit(1)).alias("shared"))
     entries = (
         entries.join(central, "id")
-        .selectExpr("shingle", "id", "n", f"max(struct(support, id, n)) OVER ({column}) AS hub")
+        .selectExpr("shingle", "id", "n", "shared", f"max(struct(support, id, n)) OVER ({column}) AS hub")
     )
     entries = checkpointed(entries)
 
@@ -210,19 +211,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = components(to_hubs)
 
     placed = entries.join(groups, entries["id"] == groups["node"], "left").select(
-        "shingle", "id", "n", F.coalesce("root", "id").alias("root"))
+        "shingle", "id", "n", "shared", F.coalesce("root", "id").alias("root"))
     main = (
         placed.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("rows"))
         .groupBy("shingle").agg(F.max(F.struct("rows", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1").select("shingle", "main")
     )
     apart = checkpointed(placed.join(main, "shingle"))
-    left = apart.where("root <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "root")])
-    right = apart.select("shingle", "main", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "root")])
+    fields = ("id", "n", "shared", "root")
+    left = apart.where("root <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in fields])
+    right = apart.select("shingle", "main", *[F.col(c).alias(f"{c}_b") for c in fields])
     n_a, n_b = F.col("n_a"), F.col("n_b")
     rest = (
         left.join(right, "shingle")
         .where(F.col("root_a") != F.col("root_b")).where(_size_fits(n_a, n_b))
+        # Sets that hold a common passage and little else in common with anything can't meet often enough.
+        .where(F.least("shared_a", "shared_b") >= _entries_needed(n_a, n_b))
         .where((F.col("root_b") == F.col("main")) | (F.col("id_a") < F.col("id_b")))
         .groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
         .agg(F.count(F.lit(1)).alias("met"), F.first(_entries_needed(n_a, n_b)).alias("needed"))
