@@ -191,11 +191,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     # The hub of a column is the set that has most in common with others: a group's original rather than a copy
     # with many changes.
-    central = entries.groupBy("id").agg(
-        (F.sum("fill") / F.first("n")).alias("support"), F.count(F.lit(1)).alias("shared"))
+    central = entries.groupBy("id").agg((F.sum("fill") / F.first("n")).alias("support"))
     entries = (
         entries.join(central, "id")
-        .selectExpr("shingle", "id", "n", "shared", f"max(struct(support, id, n)) OVER ({column}) AS hub")
+        .selectExpr("shingle", "id", "n", f"max(struct(support, id, n)) OVER ({column}) AS hub")
     )
     entries = checkpointed(entries)
 
@@ -210,26 +209,32 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     to_hubs = checkpointed(_similar(docs, hubs.select(F.col("id").alias("a"), F.col("hub").alias("b"))))
     groups = components(to_hubs)
 
-    placed = entries.join(groups, entries["id"] == groups["node"], "left").select(
-        "shingle", "id", "n", "shared", F.coalesce("root", "id").alias("root"))
+    # Columns with one hub form a block. The product of a block's rows adds up the overlap of each pair at once.
+    placed = (
+        entries.join(groups, entries["id"] == groups["node"], "left")
+        .groupBy(F.col("hub")["id"].alias("block"), "id", "n", F.coalesce("root", "id").alias("root"))
+        .agg(F.collect_list("shingle").alias("own"))
+    )
     main = (
-        placed.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("rows"))
-        .groupBy("shingle").agg(F.max(F.struct("rows", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("groups"))
-        .where("groups > 1").select("shingle", "main")
+        placed.groupBy("block", "root").agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("block").agg(F.max(F.struct("rows", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("groups"))
+        .where("groups > 1").select("block", "main")
     )
-    apart = checkpointed(placed.join(main, "shingle"))
-    fields = ("id", "n", "shared", "root")
-    left = apart.where("root <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in fields])
-    right = apart.select("shingle", "main", *[F.col(c).alias(f"{c}_b") for c in fields])
-    n_a, n_b = F.col("n_a"), F.col("n_b")
+    # ``beyond`` counts the entries that a set could share with another group outside the block.
+    apart = checkpointed(placed.join(main, "block").selectExpr(
+        "*", "sum(size(own)) OVER (PARTITION BY id) - size(own) AS beyond"))
+    fields = ("id", "n", "root", "own", "beyond")
+    left = apart.where("root <> main").select("block", *[F.col(c).alias(f"{c}_a") for c in fields])
+    right = apart.select("block", "main", *[F.col(c).alias(f"{c}_b") for c in fields])
+    needed = _entries_needed(F.col("n_a"), F.col("n_b"))
+    met = F.size(F.array_intersect("own_a", "own_b"))
     rest = (
-        left.join(right, "shingle")
-        .where(F.col("root_a") != F.col("root_b")).where(_size_fits(n_a, n_b))
-        # Sets that hold a common passage and little else in common with anything can't meet often enough.
-        .where(F.least("shared_a", "shared_b") >= _entries_needed(n_a, n_b))
+        left.join(right, "block")
+        .where(F.col("root_a") != F.col("root_b")).where(_size_fits(F.col("n_a"), F.col("n_b")))
         .where((F.col("root_b") == F.col("main")) | (F.col("id_a") < F.col("id_b")))
+        .where(met >= F.greatest(F.lit(1), needed - F.least("beyond_a", "beyond_b")))
         .groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("met"), F.first(_entries_needed(n_a, n_b)).alias("needed"))
+        .agg(F.sum(met).alias("met"), F.first(needed).alias("needed"))
         .where("met >= needed").select("a", "b")
     )
     groups = components(to_hubs.union(_similar(docs, rest)))
