@@ -1,13 +1,13 @@
 """Delivery of written plans to the wallet service, one request per row, with every outcome recorded.
 
-Delivery always starts from a written plan, never from a lazily recomputed one, so what is sent is
-exactly what was reviewed. Requests are spread over tasks by ``transaction_id`` and sent from
-``mapInPandas``: each task calls the caller's transport once per row and returns one outcome row
-per request, whatever happens (delivered, refused, failed or dry run). Outcomes are appended to an
-acknowledgement table; a later run skips every request key already delivered or refused, so a
-stopped run resumes without paying twice. Task retries can still repeat a call whose reply was
-lost, which is why the service deduplicates on (transaction id, type) and why speculative
-execution should stay off for delivery jobs.
+Delivery starts from written plans and first decides which rows may be sent. Rows without an id or a total,
+rows whose id the ledger has already credited or reconciled, rows that contradict each other and repeats are
+excluded, each with its reason on record, so planned rows equal sent rows plus excluded rows.
+
+The rest is written as a queue of bounded groups. Before a group is sent, its intent is recorded; after it, its
+outcomes are. A later run leaves out what was delivered or refused. A request with an intent but no outcome may
+have reached the service before the run stopped: it is reported as ``unconfirmed`` and never sent again by
+itself. Keep speculative execution off for delivery jobs, because it would repeat calls.
 
 A transport is any picklable callable taking the request as a dict and returning a reply dict
 (``{"response": bool, "idempotent": bool, ...}``) or raising. The default sends nothing.
@@ -19,13 +19,16 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermend.config import DEFAULT_CONFIG, RepairConfig
+from ledgermend.operators.repair import applied_keys
 from ledgermend.session import output_path
+from ledgermend.sources.tables import scan_ledger
 from ledgermend.streaming.versioned import filesystem
 
 Transport = Callable[[dict], dict]
@@ -34,6 +37,9 @@ OUTCOME_SCHEMA = (
     "run_id string, flow string, transaction_id string, transaction_type string, status string, "
     "response boolean, idempotent boolean, error string, reply string, attempted_at timestamp"
 )
+INTENT_SCHEMA = "run_id string, transaction_id string, transaction_type string, intended_at timestamp"
+KEYS = ["transaction_id", "transaction_type"]
+GROUP_ROWS = 10_000  # requests sent between two records of intent
 
 
 def dry_run(request: dict) -> dict:
@@ -84,22 +90,102 @@ def deliver(
     reply_field: str | None = None,
     parallelism: int | None = None,
 ) -> DataFrame:
-    """Send each request row not yet delivered or refused; append and return this run's outcomes.
+    """Send each request that is not settled, record everything, and return this run's outcomes.
 
-    ``requests`` has flow, transaction_id, transaction_type and request (JSON text).
+    ``requests`` has flow, transaction_id, transaction_type, request (JSON text) and, optionally, excluded (the
+    reason why a row must not be sent).
     """
     spark = requests.sparkSession
     run_id = uuid.uuid4().hex
-    done = _settled_keys(spark, ack_path)
-    todo = requests.dropDuplicates(["transaction_id", "transaction_type"])
-    if done is not None:
-        todo = todo.join(done, ["transaction_id", "transaction_type"], "left_anti")
+    if "excluded" not in requests.columns:
+        requests = sendable(requests)
+    known = _latest(spark, ack_path)
+    queue = f"{ack_path}/queue/{run_id}"
+    (
+        requests.join(known, KEYS, "left")
+        .where("excluded IS NOT NULL OR settled IS NULL OR NOT settled")
+        .withColumn("state", F.when(F.col("excluded").isNotNull(), "excluded")
+                    .when(F.col("status") == "unconfirmed", "unconfirmed").otherwise("ready"))
+        .select("flow", *KEYS, "request", "excluded", "state")
+        .write.parquet(queue)
+    )
+    queued = spark.read.parquet(queue)
+    _record(
+        queued.where("state <> 'ready'").select(
+            F.lit(run_id).alias("run_id"), "flow", *KEYS, F.col("state").alias("status"),
+            F.lit(None).cast("boolean").alias("response"), F.lit(None).cast("boolean").alias("idempotent"),
+            F.coalesce("excluded", F.lit("an earlier run stopped while sending it")).alias("error"),
+            F.lit(None).cast("string").alias("reply"), F.current_timestamp().alias("attempted_at")),
+        f"{ack_path}/outcomes")
+    ready = queued.where("state = 'ready'")
+    groups = -(-ready.count() // GROUP_ROWS)
+    ready = ready.withColumn("send_group", F.pmod(F.xxhash64(*KEYS), F.lit(max(groups, 1))))
     n = parallelism or spark.sparkContext.defaultParallelism
-    outcomes = todo.repartition(n, "transaction_id").mapInPandas(
-        _send_all(transport, run_id, reply_field), OUTCOME_SCHEMA
+    for group in range(groups):
+        now = ready.where(F.col("send_group") == group)
+        if transport is not dry_run:
+            _record(now.select(F.lit(run_id).alias("run_id"), *KEYS, F.current_timestamp().alias("intended_at")),
+                    f"{ack_path}/intents")
+        _record(now.repartition(n, "transaction_id").mapInPandas(_send_all(transport, run_id, reply_field), OUTCOME_SCHEMA),
+                f"{ack_path}/outcomes")
+    return _stored(spark, f"{ack_path}/outcomes", OUTCOME_SCHEMA).where(F.col("run_id") == run_id)
+
+
+def sendable(requests: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """``requests`` with ``excluded``: why a row must not be sent, or NULL for the one row per key that may be.
+
+    Optional columns: ``rank`` (of flows that plan the same id, the lowest sends it) and ``payable`` (false if the
+    amounts are incomplete). ``applied`` holds the keys that the ledger has settled already.
+    """
+    extra = {"rank": F.lit(0), "payable": F.lit(True)}
+    rows = requests.withColumns({c: v for c, v in extra.items() if c not in requests.columns})
+    broken = (
+        F.when(F.col("transaction_id").isNull() | F.col("transaction_type").isNull(), "missing_id")
+        .when(F.col("request").isNull() | ~F.coalesce("payable", F.lit(False)), "missing_amount")
+    )
+    rows = rows.withColumn("excluded", broken)
+    if applied is not None:
+        rows = rows.join(applied.select(*KEYS, F.lit(True).alias("applied")), KEYS, "left").withColumn(
+            "excluded", F.coalesce("excluded", F.when(F.col("applied"), "already_applied"))).drop("applied")
+    # Sound rows of one key are a retry or two; broken ones may be many, so they stand alone.
+    key = [*KEYS, F.when(F.col("excluded").isNotNull(), F.xxhash64("flow", "request", F.monotonically_increasing_id()))]
+    same, of_flow = Window.partitionBy(*key), Window.partitionBy(*key, "rank")
+    return (
+        rows.withColumn("first_rank", F.min("rank").over(same))
+        .withColumn("differs", F.min("request").over(of_flow) != F.max("request").over(of_flow))
+        .withColumn("copy", F.row_number().over(of_flow.orderBy("request")))
+        .withColumn("excluded", F.coalesce(
+            "excluded", F.when(F.col("rank") > F.col("first_rank"), "other_flow").when(F.col("differs"), "conflict")
+            .when(F.col("copy") > 1, "repeat")))
+        .select("flow", *KEYS, "request", "excluded")
+    )
+
+
+def _record(rows: DataFrame, path: str) -> None:
+    rows.write.mode("append").parquet(path)
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A record table; empty if no run has written to it yet."""
+    fs, p, _ = filesystem(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
+
+
+def _latest(spark: SparkSession, ack_path: str) -> DataFrame:
+    """Latest status of each request ever tried, and whether that settles it."""
+    outcomes = _stored(spark, f"{ack_path}/outcomes", OUTCOME_SCHEMA).where("status NOT IN ('excluded', 'unconfirmed')")
+    intents = _stored(spark, f"{ack_path}/intents", INTENT_SCHEMA)
+    lost = intents.join(outcomes.select("run_id", *KEYS), ["run_id", *KEYS], "left_anti").select(
+        *KEYS, F.lit("unconfirmed").alias("status"), F.col("intended_at").alias("attempted_at"))
+    return (
+        outcomes.select(*KEYS, "status", "attempted_at").union(lost).groupBy(*KEYS)
+        .agg(F.max_by("status", "attempted_at").alias("last"),
+             F.bool_or(F.col("status").isin("delivered", "refused")).alias("settled"),
+             F.bool_or(F.col("status") == "unconfirmed").alias("unconfirmed"),
+             F.max_by("status", F.when(F.col("status").isin("delivered", "refused"), F.col("attempted_at"))).alias("final"))
+        .select(*KEYS, "settled", F.when(F.col("settled"), F.col("final")).when(F.col("unconfirmed"), "unconfirmed")
+                .otherwise(F.col("last")).alias("status"))
     )
-    outcomes.write.mode("append").partitionBy("run_id").parquet(ack_path)
-    return spark.read.parquet(ack_path).where(F.col("run_id") == run_id)
 
 
 def deliver_credits(requests: DataFrame, transport: Transport, ack_path: str) -> DataFrame:
@@ -112,44 +198,52 @@ def deliver_partner_batches(batches: DataFrame, transport: Transport, ack_path:
     return deliver(batches, transport, ack_path, "transaction_successful")
 
 
-def _settled_keys(spark: SparkSession, ack_path: str) -> DataFrame | None:
-    fs, p, _ = filesystem(spark, ack_path)
-    if not fs.exists(p):
-        return None
-    acks = spark.read.parquet(ack_path)
-    return acks.where(F.col("status").isin("delivered", "refused")).select("transaction_id", "transaction_type").distinct()
-
-
 # --- credit plans ------------------------------------------------------------------------------------
 
 FLOW_ORDER = ("stuck", "splash", "plain")
 
 
-def credit_requests(plans: dict[str, DataFrame], config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Written plans of several flows as one request list, one request per (id, type).
+def wallet_request(config: RepairConfig = DEFAULT_CONFIG) -> Column:
+    """The body of the wallet's credit call, from the columns that all credit plans share."""
+    return F.struct(
+        F.col("hand_id").alias("handID"), F.lit(config.credit_status).alias("status"), F.lit(0).alias("revenue"),
+        F.col("table_id").alias("tableID"), F.col("big_blind").alias("bigBlind"), F.col("no_of_user").alias("noOfUser"),
+        F.lit(0).alias("debitAmount"), F.lit(0).alias("creditAmount"), F.col("mini_game_type").alias("miniGameType"),
+        F.col("transaction_id").alias("transactionID"), F.col("tournament_type").alias("tournamentType"),
+        F.lit(config.credit_type).alias("transactionType"),
+        F.struct(F.col("pot_after_rake").alias("potAfterRake"),
+                 F.col("splash_drop_amount").alias("splashDropAmount")).alias("evChopDebitAmount"),
+        F.struct(F.col("evchop_fees").alias("evChopFees"),
+                 F.col("remaining_pot_after_rake").alias("remainingPotAfterRake"),
+                 F.col("remaining_splash_drop_amount").alias("remainingSplashDropAmount")).alias("evChopCreditAmount"),
+        F.to_json(F.struct(F.lit(config.credit_message).alias("message"))).alias("evChopCreditMetaData"),
+    )
+
+
+def credit_requests(plans: dict[str, DataFrame], config: RepairConfig = DEFAULT_CONFIG,
+                    applied: DataFrame | None = None) -> DataFrame:
+    """Every row of the written plans as a wallet request, with the reason if it must not be sent.
 
     An id planned by more than one flow is sent once, by the first flow in stuck, splash, plain
-    order, the same order the routing report uses.
+    order, the same order the routing report uses. ``applied`` holds keys the ledger has settled.
     """
-    parts = []
-    for flow, plan in plans.items():
-        body = F.to_json(F.struct(*[F.col(c) for c in plan.columns]))
-        parts.append(
-            plan.select(
-                F.lit(flow).alias("flow"),
-                F.lit(FLOW_ORDER.index(flow) if flow in FLOW_ORDER else len(FLOW_ORDER)).alias("_rank"),
-                "transaction_id",
-                F.lit(config.credit_type).alias("transaction_type"),
-                body.alias("request"),
-            )
+    parts = [
+        plan.select(
+            F.lit(flow).alias("flow"),
+            F.lit(FLOW_ORDER.index(flow) if flow in FLOW_ORDER else len(FLOW_ORDER)).alias("rank"),
+            "transaction_id",
+            F.lit(config.credit_type).alias("transaction_type"),
+            F.to_json(wallet_request(config)).alias("request"),
+            F.col("credit_total").isNotNull().alias("payable"),
         )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    first = union.groupBy("transaction_id", "transaction_type").agg(
-        F.min_by(F.struct("flow", "request"), F.struct("_rank", "request")).alias("_r")
-    )
-    return first.select("_r.flow", "transaction_id", "transaction_type", "_r.request")
+        for flow, plan in plans.items()
+    ]
+    return sendable(reduce(DataFrame.unionByName, parts), applied)
+
+
+def _planned_credits(spark: SparkSession, source: str, config: RepairConfig) -> DataFrame:
+    applied = applied_keys(scan_ledger(spark, source, "txn_log"), config)
+    return credit_requests(written_credit_plans(spark, source, config), config, applied)
 
 
 def credit_delivery_run(
@@ -159,8 +253,7 @@ def credit_delivery_run(
     transport: Transport = dry_run,
 ) -> DataFrame:
     """Write the plain, splash and stuck plans, then deliver them (dry run unless a transport is given)."""
-    requests = credit_requests(written_credit_plans(spark, source, config), config)
-    return deliver(requests, transport, output_path(spark, "deliveries", "credits"))
+    return deliver(_planned_credits(spark, source, config), transport, output_path(spark, "deliveries", "credits"))
 
 
 def written_credit_plans(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
@@ -177,13 +270,23 @@ def written_credit_plans(spark: SparkSession, source: str, config: RepairConfig
 # --- partner batches -----------------------------------------------------------------------------------
 
 
+def _with_action(payload: Column, action: Column) -> Column:
+    """The text of a JSON object with one more field in front."""
+    body = F.regexp_extract(payload, r"(?s)^\s*\{(.*)$", 1)
+    comma = F.when(F.trim(body).startswith("}"), "").otherwise(", ")
+    return F.when(body != "", F.concat(F.lit('{"action": "'), action, F.lit('"'), comma, body))
+
+
 def partner_delivery_run(
     spark: SparkSession,
     source: str,
     config: RepairConfig = DEFAULT_CONFIG,
     transport: Transport = dry_run,
 ) -> DataFrame:
-    """Send stored partner batches once each; record the batch flag and every user's result."""
+    """Send stored partner batches once each; record the batch flag and every user's result.
+
+    The request is the stored batch with ``action`` added, which tells the transport whether to credit or reconcile.
+    """
     from ledgermend.plans import exports
 
     plan = exports.partner_replay_run(spark, source, config, keep_payload=True)
@@ -191,8 +294,8 @@ def partner_delivery_run(
         F.lit("partner").alias("flow"),
         "transaction_id",
         F.col("splash_transaction_type").alias("transaction_type"),
-        F.col("payload").alias("request"),
-    ).where(F.col("transaction_id").isNotNull())
+        _with_action(F.col("payload"), F.col("action")).alias("request"),
+    )
     outcomes = deliver(requests, transport, output_path(spark, "deliveries", "partners"), "transaction_successful")
     user_results = F.from_json(
         F.col("reply"), "struct<splashUserResponse: array<struct<userId: bigint, response: boolean, idempotent: boolean>>>"
@@ -208,32 +311,19 @@ def partner_delivery_run(
 
 
 def delivery_status(requests: DataFrame, ack_path: str) -> DataFrame:
-    """Latest outcome of every planned request: per flow and status, the number of requests.
+    """Where the planned requests stand: per flow and status, the number of requests. Only reads.
 
-    A request with no recorded outcome counts as 'pending'. Outcomes are reduced to the latest
-    attempt per (transaction id, type) before joining, so the join is one row per request.
+    A request with no recorded outcome counts as 'pending', one that must not be sent as 'excluded'.
     """
-    spark = requests.sparkSession
-    keys = ["transaction_id", "transaction_type"]
-    planned = requests.select("flow", *keys).dropDuplicates(keys)
-    fs, p, _ = filesystem(spark, ack_path)
-    if fs.exists(p):
-        latest = (
-            spark.read.parquet(ack_path)
-            .groupBy(*keys)
-            .agg(F.max_by("status", "attempted_at").alias("status"))
-        )
-        planned = planned.join(latest, keys, "left")
-    else:
-        planned = planned.withColumn("status", F.lit(None).cast("string"))
-    return planned.groupBy("flow", F.coalesce(F.col("status"), F.lit("pending")).alias("status")).agg(
-        F.count(F.lit(1)).alias("requests")
+    if "excluded" not in requests.columns:
+        requests = sendable(requests)
+    status = F.when(F.col("excluded").isNotNull(), "excluded").otherwise(F.coalesce("status", F.lit("pending")))
+    return (
+        requests.join(_latest(requests.sparkSession, ack_path), KEYS, "left")
+        .groupBy("flow", status.alias("status")).agg(F.count(F.lit(1)).alias("requests"))
     )
 
 
 def delivery_status_report(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Write the credit plans, deliver them as a dry run, and report the latest status per flow."""
-    requests = credit_requests(written_credit_plans(spark, source, config), config)
-    ack = output_path(spark, "deliveries", "credits")
-    deliver(requests, dry_run, ack)
-    return delivery_status(requests, ack)
+    """The latest recorded status of every planned credit request, per flow. Nothing is sent."""
+    return delivery_status(_planned_credits(spark, source, config), output_path(spark, "deliveries", "credits"))
