@@ -73,13 +73,13 @@ def build_stuck_refund(stuck: DataFrame, leading: tuple[str, ...] = ("transactio
 
 
 def build_splash_credit(sheet: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Credit from a splash sheet's stated amounts; the id is always rebuilt from hand and table.
+    """Credit from a splash sheet's stated amounts; the id is the text of the hand id and the table id.
 
     ``keep`` names sheet columns carried along unchanged after the request fields."""
     return sheet.select(
         "file_id",
         "line_no",
-        rebuild_transaction_id(F.col("hand_id"), F.col("table_id")).alias("transaction_id"),
+        "transaction_id",
         "hand_id",
         "table_id",
         "big_blind",

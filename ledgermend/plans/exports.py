@@ -60,10 +60,11 @@ def ingest_json_exports(spark: SparkSession, source: str, config: RepairConfig =
 def _stuck_elements(spark: SparkSession, source: str) -> DataFrame:
     """Stuck export elements with the rejection reason of the refund flow (non-numeric amounts)."""
     typed = exports.typed_log_exports(_files(spark, source)).where(F.col("kind") == "stuck")
-    amount_reasons = ("not_a_json_array", "not_an_object", "bad_pot_after_rake", "bad_splash_drop_amount")
-    return typed.withColumn(
-        "reject", F.when(F.col("reason").isin(*amount_reasons), F.col("reason"))
-    ).withColumnRenamed("game_type", "mini_game_type")
+    # Blank amounts are 0.00 by now, so a missing one was not a number, whatever else is wrong with the element.
+    reject = F.when(F.col("reason").isin("not_a_json_array", "not_an_object"), F.col("reason"))
+    for amount in ("pot_after_rake", "splash_drop_amount"):
+        reject = reject.when(F.col(amount).isNull(), F.lit(f"bad_{amount}"))
+    return typed.withColumn("reject", reject).withColumnRenamed("game_type", "mini_game_type")
 
 
 def stuck_refund_run(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -87,7 +88,7 @@ def stuck_totals(spark: SparkSession, source: str, config: RepairConfig = DEFAUL
         repair.money_sum(F.when(accepted, F.col("pot_after_rake") + F.col("splash_drop_amount"))).alias(
             "credit_total"
         ),
-        F.count(F.when(~accepted, 1)).alias("rejected"),
+        F.count(F.when(F.col("reject").startswith("bad_"), 1)).alias("rejected"),
     )
 
 
@@ -109,11 +110,11 @@ def sheet_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _splash_rows(spark: SparkSession, source: str) -> DataFrame:
-    """Sheet rows for the splash flow: blank amounts are 0.00, junk in a request amount rejects."""
+    """Sheet rows for the splash flow: blank amounts are 0.00; junk in a request amount or in an id rejects."""
     rows = exports.typed_sheets(_files(spark, source), blank_amount_is_zero=True)
-    reject = F.lit(None).cast("string")
-    for a in reversed(SPLASH_REQUEST_AMOUNTS):
-        reject = F.when(F.col("reason") == f"bad_{a}", F.col("reason")).otherwise(reject)
+    reject = F.when(~F.coalesce(F.col("transaction_id").rlike("^[0-9]+$"), F.lit(False)), F.lit("bad_transaction_id"))
+    for a in SPLASH_REQUEST_AMOUNTS:
+        reject = reject.when(F.col(a).isNull(), F.lit(f"bad_{a}"))
     return rows.withColumn("reject", reject)
 
 

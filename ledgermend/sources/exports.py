@@ -66,7 +66,7 @@ def json_array_elements(files: DataFrame, *kinds: str, schema: T.StructType | No
         "kind",
         F.col("_arr").isNull().alias("bad_file"),
         F.posexplode_outer(F.transform("_arr", parse)).alias("row_index", "_el"),
-    ).select(
+    ).where("bad_file OR row_index IS NOT NULL").select(
         "file_id",
         "kind",
         "bad_file",

@@ -11,8 +11,10 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermend import schemas
+from ledgermend.functions.time import parse_ntz
 from ledgermend.plans import detection, exports, repair
 
 START = dt.datetime(2025, 5, 22, 6, 0, 0)
@@ -208,3 +210,41 @@ def test_unknown_enum_name_is_rejected_with_reason(spark):
     assert len(checked) == 1
     assert not checked[0]["valid"]
     assert "unknown_mini_game_type" in checked[0]["reasons"]
+
+
+def _sheet(*rows):
+    """A made-up splash sheet of layout A with the given hand id, big blind, fee and remaining pot per row."""
+    header = ("TRANSACTION_ID,HAND_ID,TABLE_ID,BIG_BLIND,debit_pot_after_rake,splash_drop_amount,evchopFees,"
+              "ev_profitloss,remaining_pot_after_rake,remainingSplashDropAmount,no of users")
+    return "\r\n".join([header, *(f"1E+5,{hand},7,{blind},10,1,{fee},0,{pot},1,2" for hand, blind, fee, pot in rows)])
+
+
+def _stored_exports(spark, folder, rows):
+    frame = spark.createDataFrame(rows, "file_id long, file_name string, kind string, body string")
+    frame.selectExpr("file_id", "file_name", "kind", "timestamp_ntz'2025-06-01 00:00:00' AS exported_at", "body").write.parquet(
+        f"{folder}/export_files.parquet")
+    return folder
+
+
+def test_each_credited_amount_is_judged_on_its_own(spark, tmp_out):
+    sheet = _sheet((1, 2, 3, 4), (2, "n/a", "#VALUE!", 4), ("x9", 2, 3, 4), (3, "n/a", "", 4))
+    stuck = '[{"TRANSACTION_ID": "17", "BIG_BLIND": "junk", "potAfterRake": "junk", "splashDropAmount": "1"}, ' \
+            '{"TRANSACTION_ID": "27", "potAfterRake": "5", "splashDropAmount": ""}, 4]'
+    source = _stored_exports(spark, f"{tmp_out}/in", [
+        (1, "a", "splash_sheet", sheet), (2, "b", "stuck", stuck), (3, "c", "stuck", "[]")])
+    planned = exports.splash_repair_run(spark, source).select("transaction_id", "credit_total").collect()
+    assert sorted((r[0], float(r[1])) for r in planned) == [("17", 8.0), ("37", 5.0)]
+    assert tuple(map(float, exports.splash_totals(spark, source).first())) == (2, 13.0, 2)
+    assert [r["transaction_id"] for r in exports.stuck_refund_run(spark, source).collect()] == ["27"]
+    assert tuple(map(float, exports.stuck_totals(spark, source).first())) == (1, 5.0, 1)
+
+
+def test_dates_that_a_session_zone_skips_stay_as_written(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.createDataFrame([("2025-03-09 02:30:00", "no date")], "a string, b string").select(
+            *[parse_ntz(F.col(c), "yyyy-MM-dd HH:mm:ss").cast("string") for c in "ab"]).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2025-03-09 02:30:00", None)
