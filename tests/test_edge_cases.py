@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgermend import schemas
 from ledgermend.functions.time import parse_ntz
 from ledgermend.plans import detection, exports, repair
+from ledgermend.streaming import jobs
 
 START = dt.datetime(2025, 5, 22, 6, 0, 0)
 END = dt.datetime(2025, 5, 27, 20, 0, 0)
@@ -248,3 +249,13 @@ def test_dates_that_a_session_zone_skips_stay_as_written(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert tuple(row) == ("2025-03-09 02:30:00", None)
+
+
+def test_a_row_dated_in_the_future_evicts_no_open_debit(spark, tmp_out):
+    later = MID + dt.timedelta(hours=1)
+    others = [log_row(100 + i, tid=f"9{i}", at=MID) for i in range(3)]
+    batches = [[log_row(1), log_row(2, tid="8", at=dt.datetime(2099, 1, 1)), *others], [log_row(3, type_id=175, at=later)]]
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.TXN_LOG).coalesce(1).write.mode("append").parquet(f"{tmp_out}/log")
+        found = jobs.unmatched_debit_stream(spark, f"{tmp_out}/log", f"{tmp_out}/work", "24 HOURS")
+    assert sorted(r["transaction_id"] for r in found.collect()) == ["8", "90", "91", "92"]
