@@ -155,7 +155,6 @@ def _entries_needed(n_a: Column, n_b: Column) -> Column:
 
 def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a, b`` as set ids) whose whole sets are similar enough."""
-    pairs = checkpointed(pairs)
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
     # A fixed-size filter: cells of the ids, at most 2 ** CELL_BITS of them, whatever the input.
     cells = ids.select(F.shiftrightunsigned("id", int(_CELLS)).alias("cell")).distinct().toArrow()["cell"]
@@ -183,46 +182,42 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     commonness[np.asarray(full["cell"])] = np.log2(np.asarray(full["hits"]) + 1.0).astype(np.uint64) << np.uint64(58)
 
     column = "PARTITION BY shingle"
-    entries = checkpointed(
+    entries = (
         docs.mapInArrow(_entries(commonness), "shingle long, id long, n long")
         .selectExpr("*", f"count(*) OVER ({column}) AS fill", f"min(id) OVER ({column}) <> max(id) OVER ({column}) AS shared")
         .where("shared").select("shingle", "id", "n", "fill").distinct()
     )
 
     # The hub of a column is the set that has most in common with others: a group's original rather than a copy
-    # with many changes.
-    central = entries.groupBy("id").agg((F.sum("fill") / F.first("n")).alias("support"))
-    entries = (
-        entries.join(central, "id")
+    # with many changes. Columns with one hub form a block.
+    blocks = checkpointed(
+        entries.selectExpr("shingle", "id", "n", "sum(fill) OVER (PARTITION BY id) / n AS support")
         .selectExpr("shingle", "id", "n", f"max(struct(support, id, n)) OVER ({column}) AS hub")
+        .groupBy(F.col("hub")["id"].alias("block"), F.col("hub")["n"].alias("hub_n"), "id", "n")
+        .agg(F.collect_list("shingle").alias("own"))
     )
-    entries = checkpointed(entries)
 
     # A hub is worth a comparison if the entries shared with it could reach the bound; else the next step decides.
-    hubs = (
-        entries.where(F.col("id") != F.col("hub")["id"]).where(_size_fits(F.col("n"), F.col("hub")["n"]))
-        .groupBy("id", F.col("hub")["id"].alias("hub"))
-        .agg(F.count(F.lit(1)).alias("met"), F.first(_entries_needed(F.col("n"), F.col("hub")["n"])).alias("needed"))
-        .where("met >= needed")
-        .groupBy("id").agg(F.max(F.struct("met", "hub"))["hub"].alias("hub"))
+    to_compare = checkpointed(
+        blocks.where("id <> block").where(_size_fits(F.col("n"), F.col("hub_n")))
+        .where(F.size("own") >= _entries_needed(F.col("n"), F.col("hub_n")))
+        .groupBy(F.col("id").alias("a")).agg(F.max(F.struct(F.size("own"), "block"))["block"].alias("b"))
     )
-    to_hubs = checkpointed(_similar(docs, hubs.select(F.col("id").alias("a"), F.col("hub").alias("b"))))
+    to_hubs = checkpointed(_similar(docs, to_compare))
     groups = components(to_hubs)
 
-    # Columns with one hub form a block. The product of a block's rows adds up the overlap of each pair at once.
-    placed = (
-        entries.join(groups, entries["id"] == groups["node"], "left")
-        .groupBy(F.col("hub")["id"].alias("block"), "id", "n", F.coalesce("root", "id").alias("root"))
-        .agg(F.collect_list("shingle").alias("own"))
-    )
+    # The product of a block's rows adds up the overlap of each pair at once. Blocks of one group need none.
+    root = F.coalesce("root", "id").alias("root")
     main = (
-        placed.groupBy("block", "root").agg(F.count(F.lit(1)).alias("rows"))
+        blocks.select("block", "id").join(groups, F.col("id") == groups["node"], "left")
+        .groupBy("block", root).agg(F.count(F.lit(1)).alias("rows"))
         .groupBy("block").agg(F.max(F.struct("rows", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1").select("block", "main")
     )
+    placed = blocks.join(main, "block").join(groups, F.col("id") == groups["node"], "left").select(
+        "block", "main", "id", "n", root, "own")
     # ``beyond`` counts the entries that a set could share with another group outside the block.
-    apart = checkpointed(placed.join(main, "block").selectExpr(
-        "*", "sum(size(own)) OVER (PARTITION BY id) - size(own) AS beyond"))
+    apart = checkpointed(placed.selectExpr("*", "sum(size(own)) OVER (PARTITION BY id) - size(own) AS beyond"))
     fields = ("id", "n", "root", "own", "beyond")
     left = apart.where("root <> main").select("block", *[F.col(c).alias(f"{c}_a") for c in fields])
     right = apart.select("block", "main", *[F.col(c).alias(f"{c}_b") for c in fields])
@@ -237,6 +232,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .agg(F.sum(met).alias("met"), F.first(needed).alias("needed"))
         .where("met >= needed").select("a", "b")
     )
+    compared = to_compare.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = checkpointed(rest.join(compared, ["a", "b"], "left_anti"))
     groups = components(to_hubs.union(_similar(docs, rest)))
 
     rows = summaries.where("cell IS NULL").select("doc_id", "n_shingles", "set_id")
