@@ -4,7 +4,8 @@ Documents and shingles form a sparse incidence matrix; its product with its own
 of every pair. Most of that product is never formed. Shingles are put in one global order, commonest last. Two
 sets that are similar enough must meet within the first entries of both, so only these columns are multiplied,
 one block of columns per task, and pairs whose sizes or accumulated overlaps are below the bound that
-similarity ``PERCENT`` needs are discarded. What is left is compared whole.
+similarity ``PERCENT`` needs are discarded, as are those whose bitmaps differ too much. What is left is compared
+whole.
 
 Copies have equal sets and are compared as one. In a large group of near copies, documents are first linked to
 a common hub; only pairs that hubs leave apart are then multiplied out. So no group is expanded into all its
@@ -34,6 +35,7 @@ PERCENT = 80
 CELL_BITS = 20
 _CELLS = np.uint64(64 - CELL_BITS)
 BATCH_ROWS = 50_000
+_SUMMARY = ["doc_id", "n_shingles", "set_id", "bits", "cell", "hits"]
 
 
 def shingle_sets(texts: Texts) -> Iterator[np.ndarray]:
@@ -57,6 +59,13 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].astype(np.int64))
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap with a bit set for each shingle; it has at least twice as many bits as the set has entries."""
+    bits = np.zeros(1 << max(6, (2 * len(shingles) - 1).bit_length()), dtype=bool)
+    bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").view(np.int64)
+
+
 def _prefix_length(n):
     """First entries of a set of ``n`` in which a similar enough set must have one too."""
     return n - (PERCENT * n + 99) // 100 + 1
@@ -66,20 +75,22 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document, then the cells of hashed shingles that are far fuller than the rest."""
     cells = np.zeros(1 << CELL_BITS, dtype=np.int64)
     for batch in batches:
-        sizes, sets = [], []
+        sizes, sets, bits = [], [], []
         for _, _, texts in chunks(batch.column(1)):
             for shingles in shingle_sets(texts):
                 sizes.append(len(shingles))
                 sets.append(set_id(shingles))
+                bits.append(signature(shingles))
                 np.add.at(cells, (shingles >> _CELLS).astype(np.int64), 1)
         empty = pa.nulls(len(sizes), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), empty, empty],
-            names=["doc_id", "n_shingles", "set_id", "cell", "hits"])
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
+             pa.array(bits, pa.list_(pa.int64())), empty, empty], names=_SUMMARY)
     full = np.flatnonzero(cells > max(8, 4 * cells.mean()))
     empty = pa.nulls(len(full), pa.int64())
-    yield pa.RecordBatch.from_arrays([empty, empty, empty, pa.array(full), pa.array(cells[full])],
-                                     names=["doc_id", "n_shingles", "set_id", "cell", "hits"])
+    yield pa.RecordBatch.from_arrays(
+        [empty, empty, empty, pa.nulls(len(full), pa.list_(pa.int64())), pa.array(full), pa.array(cells[full])],
+        names=_SUMMARY)
 
 
 def _entries(commonness: np.ndarray):
@@ -153,8 +164,36 @@ def _entries_needed(n_a: Column, n_b: Column) -> Column:
     return overlap - F.greatest(after_prefix(n_a), after_prefix(n_b))
 
 
-def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _plausible(pairs: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``pairs`` (of fitting sizes) without those whose bitmaps prove that too few entries are shared.
+
+    A bit that only one set has stands for an entry, or more, that the other lacks. Bitmaps take a small part of
+    the sets' bytes, so that few whole sets are moved in vain.
+    """
+    bits = summaries.where("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles"), F.first("bits"))
+    both = pairs.join(bits.toDF("a", "n_a", "bits_a").hint("merge"), "a").join(
+        bits.toDF("b", "n_b", "bits_b").hint("merge"), "b")
+
+    def folded(x: str, y: str) -> Column:
+        """``x`` at the length of ``y``, if it is twice as long."""
+        half = F.size(y)
+        return F.when(F.size(x) > half, F.zip_with(
+            F.slice(x, 1, half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseOR(q))).otherwise(F.col(x))
+
+    def lacking(x: str, y: str) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0),
+                           lambda total, n: total + n)
+
+    common = F.least(F.col("n_a") - lacking("x", "y"), F.col("n_b") - lacking("y", "x"))
+    return (
+        both.select("a", "b", "n_a", "n_b", folded("bits_a", "bits_b").alias("x"), folded("bits_b", "bits_a").alias("y"))
+        .where(100 * common >= PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
+    )
+
+
+def _similar(docs: DataFrame, summaries: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a, b`` as set ids) whose whole sets are similar enough."""
+    pairs = checkpointed(_plausible(pairs, summaries))
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
     # A fixed-size filter: cells of the ids, at most 2 ** CELL_BITS of them, whatever the input.
     cells = ids.select(F.shiftrightunsigned("id", int(_CELLS)).alias("cell")).distinct().toArrow()["cell"]
@@ -176,7 +215,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents`` (``doc_id, text``)."""
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     summaries = checkpointed(docs.mapInArrow(
-        _summaries, "doc_id long, n_shingles long, set_id long, cell long, hits long"))
+        _summaries, "doc_id long, n_shingles long, set_id long, bits array<long>, cell long, hits long"))
     full = summaries.where("cell IS NOT NULL").groupBy("cell").agg(F.sum("hits").alias("hits")).toArrow()
     commonness = np.zeros(1 << CELL_BITS, dtype=np.uint64)
     commonness[np.asarray(full["cell"])] = np.log2(np.asarray(full["hits"]) + 1.0).astype(np.uint64) << np.uint64(58)
@@ -203,7 +242,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .where(F.size("own") >= _entries_needed(F.col("n"), F.col("hub_n")))
         .groupBy(F.col("id").alias("a")).agg(F.max(F.struct(F.size("own"), "block"))["block"].alias("b"))
     )
-    to_hubs = checkpointed(_similar(docs, to_compare))
+    to_hubs = checkpointed(_similar(docs, summaries, to_compare))
     groups = components(to_hubs)
 
     # The product of a block's rows adds up the overlap of each pair at once. Blocks of one group need none.
@@ -233,8 +272,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .where("met >= needed").select("a", "b")
     )
     compared = to_compare.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = checkpointed(rest.join(compared, ["a", "b"], "left_anti"))
-    groups = components(to_hubs.union(_similar(docs, rest)))
+    rest = rest.join(compared, ["a", "b"], "left_anti")
+    groups = components(to_hubs.union(_similar(docs, summaries, rest)))
 
     rows = summaries.where("cell IS NULL").select("doc_id", "n_shingles", "set_id")
     rows = rows.join(groups, rows["set_id"] == groups["node"], "left").select(
