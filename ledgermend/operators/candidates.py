@@ -15,9 +15,9 @@ from ledgermend.functions.time import ntz
 from ledgermend.operators.detect import Detection, filter_hand_results, open_markers, users_per_hand
 
 # Columns of the chosen debit row (smallest evchop_id among an id's open debit rows) that the
-# flows need.
+# flows need. Its JSON is looked up with ``Detection.with_json``.
 CHOSEN = (
-    "evchop_id", "table_id", "hand_id", "created_date", "payload", "meta_data",
+    "evchop_id", "table_id", "hand_id", "created_date", "last_updated_date",
     "big_blind", "game_type", "tournament_type", "no_of_users",
 )
 
@@ -37,14 +37,17 @@ def splash_candidates(det: Detection) -> DataFrame:
     )
 
 
-def stuck_candidates(det: Detection) -> DataFrame:
-    """Open debits whose hand never got a result, with pot and splash lifted from the stored request."""
-    opened = det.open_debits(carry=CHOSEN)
-    no_result = opened.join(
+def without_result(det: Detection) -> DataFrame:
+    """Open debits whose hand never got a result."""
+    return det.open_debits(carry=CHOSEN).join(
         det.results.select(F.col("game_id").alias("hand_id")), "hand_id", "left_anti"
     )
+
+
+def stuck_candidates(det: Detection) -> DataFrame:
+    """Open debits whose hand never got a result, with pot and splash lifted from the stored request."""
     _, _, pot, splash = debit_amounts(F.col("chosen_payload"))
-    return no_result.select(
+    return det.with_json(without_result(det), "chosen_").select(
         "transaction_id",
         F.col("chosen_evchop_id").alias("evchop_id"),
         "hand_id",
@@ -64,9 +67,9 @@ def routing_report(det: Detection) -> DataFrame:
     The four id sets are tagged, unioned and folded by one aggregate on ``transaction_id``.
     """
     opened = det.open_debits().select("transaction_id", "hand_id", F.lit(0).alias("tag"))
-    stuck = stuck_candidates(det).select("transaction_id", F.lit(None).cast("bigint").alias("hand_id"), F.lit(1).alias("tag"))
+    stuck = without_result(det).select("transaction_id", F.lit(None).cast("bigint").alias("hand_id"), F.lit(1).alias("tag"))
     splash = splash_candidates(det).select("transaction_id", F.lit(None).cast("bigint").alias("hand_id"), F.lit(2).alias("tag"))
-    plain = det.plain_candidates().select("transaction_id", F.lit(None).cast("bigint").alias("hand_id"), F.lit(3).alias("tag"))
+    plain = det.owed_rows().select("transaction_id", F.lit(None).cast("bigint").alias("hand_id"), F.lit(3).alias("tag"))
     tagged = opened.unionByName(stuck).unionByName(splash).unionByName(plain)
     folded = tagged.groupBy("transaction_id").agg(
         F.max((F.col("tag") == 0).cast("int")).alias("_open"),

@@ -27,6 +27,9 @@ from ledgermend.functions.time import in_window, ntz
 from ledgermend.operators.versions import distinct_postings, latest_versions
 from ledgermend.schemas import TXN_LOG_COLUMNS
 
+# The wide columns of the log. Detection needs neither; they are looked up for the requests that are left.
+JSON_COLUMNS = ("payload", "meta_data")
+
 
 # --- filters ---------------------------------------------------------------------------------
 
@@ -209,11 +212,12 @@ class Detection:
     ):
         """``current=True`` means ``log`` already holds one row per request id.
 
-        ``slice_path``, when given, is where the current log rows of the window are written once,
-        so every branch of the run (open debits, markers, candidate rows) reads that slice instead
+        ``slice_path``, when given, is where the current log rows of the window are written once
+        without their JSON, so every branch of the run (open debits, markers, candidate rows) reads that slice instead
         of resolving versions over the whole log again.
         """
         self.window = window
+        self._stored = log
         self.log = log if current else latest_versions(log)
         self.history = history
         self.users = users
@@ -227,6 +231,7 @@ class Detection:
         if self._slice is None:
             rows = filter_window(self.log, self.window)
             if self._slice_path:
+                rows = rows.drop(*JSON_COLUMNS)
                 rows.write.mode("overwrite").parquet(self._slice_path)
                 rows = rows.sparkSession.read.schema(rows.schema).parquet(self._slice_path)
             self._slice = rows
@@ -244,12 +249,31 @@ class Detection:
     def hand_facts(self) -> DataFrame:
         return hand_facts(self.users, self.results, self.open_markers(), self.window)
 
+    def with_json(self, rows: DataFrame, prefix: str = "") -> DataFrame:
+        """``rows``, each a request of the window, with the payload and metadata stored with it.
+
+        Rows equal in request id and update time are copies, so these two find the version in the log.
+        """
+        keys = [f"{prefix}evchop_id", f"{prefix}last_updated_date"]
+        stored = filter_window(self._stored, self.window).select(
+            F.col("evchop_id").alias(keys[0]),
+            F.col("last_updated_date").alias(keys[1]),
+            *[F.col(c).alias(f"{prefix}{c}") for c in JSON_COLUMNS],
+        )
+        return rows.join(stored, keys).dropDuplicates(keys)
+
     def plain_candidates(self) -> DataFrame:
-        rows = self.candidate_log_rows().select(*TXN_LOG_COLUMNS)
+        rows = self.with_json(self.owed_rows())
+        return rows.select(*TXN_LOG_COLUMNS, *[c for c in rows.columns if c not in TXN_LOG_COLUMNS])
+
+    def owed_rows(self) -> DataFrame:
+        """The plain candidates without their JSON, which credits do not need."""
+        columns = [c for c in TXN_LOG_COLUMNS if c not in JSON_COLUMNS]
+        rows = self.candidate_log_rows().select(*columns)
         facts = self.hand_facts().withColumnRenamed("evchop_fee", "hand_fee")
         joined = rows.join(facts, rows["hand_id"] == facts["game_id"], "inner")
         return joined.select(
-            *[rows[c] for c in TXN_LOG_COLUMNS],
+            *[rows[c] for c in columns],
             facts["no_of_user"],
             facts["evchop_profit_loss"],
             facts["hand_fee"].alias("evchop_fee"),

@@ -58,7 +58,7 @@ def late_closers(spark: SparkSession, source: str, config: RepairConfig = DEFAUL
 
 
 def plain_requests(det: Detection, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
-    return repair.build_plain_credit(det.plain_candidates(), config)
+    return repair.build_plain_credit(det.owed_rows(), config)
 
 
 def plain_repair_run(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -103,7 +103,8 @@ def request_validation_run(spark: SparkSession, source: str, config: RepairConfi
 def reconciliation_request_run(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every open debit shaped into the reconciliation request, written as a dry-run plan."""
     det = detection(spark, source, config)
-    requests = repair.build_reconciliation(det.open_debits(carry=candidates.CHOSEN), config)
+    opened = det.with_json(det.open_debits(carry=candidates.CHOSEN), "chosen_")
+    requests = repair.build_reconciliation(opened, config)
     written, _ = write_plan(requests, "reconciliation_request_run")
     return written
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.config import DEFAULT_CONFIG, POOL_TYPES, RepairConfig
+from ledgermend.config import DEBIT, DEFAULT_CONFIG, POOL_TYPES, SPLASH_MARKER, RepairConfig
 from ledgermend.operators import audit, pots, reports
 from ledgermend.operators.candidates import CHOSEN
 from ledgermend.operators.detect import open_debit_summary
@@ -165,13 +165,15 @@ def enum_name_drift(spark: SparkSession, source: str, config: RepairConfig = DEF
 def history_log_reconciliation(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Successful debits in the log against debit postings in the history, by id."""
     t = Ledger(spark, source)
-    return audit.history_log_reconciliation(_log(spark, source), distinct_postings(t.txn_history))
+    return audit.history_log_reconciliation(
+        _log(spark, source), distinct_postings(t.txn_history.where(F.col("transaction_type_id") == DEBIT)))
 
 
 def splash_pool_reconciliation(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Splash parts in history markers against splash debits in the pool ledger."""
     t = Ledger(spark, source)
-    return audit.splash_pool_reconciliation(distinct_postings(t.txn_history), t.pool_ledger)
+    markers = t.txn_history.where(F.col("transaction_type_id") == SPLASH_MARKER)
+    return audit.splash_pool_reconciliation(distinct_postings(markers), t.pool_ledger)
 
 
 def fee_rule_violations(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -46,7 +46,7 @@ def upsert_blocks(
     block = (F.col("evchop_id") / F.lit(block_size)).cast("bigint")
     rows = increment.select(*schemas.TXN_LOG_COLUMNS).withColumn(BLOCK, block)
     if not _exists(spark, path):
-        latest_versions(rows).write.mode("overwrite").partitionBy(BLOCK).parquet(path)
+        latest_versions(rows).hint("rebalance", BLOCK).write.mode("overwrite").partitionBy(BLOCK).parquet(path)
         return
     current = spark.read.parquet(path)
     touched = rows.select(BLOCK).distinct()
@@ -54,7 +54,8 @@ def upsert_blocks(
         current.join(touched, BLOCK, "left_semi").select(*schemas.TXN_LOG_COLUMNS, BLOCK).unionByName(rows)
     )
     staging = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.partitionBy(BLOCK).parquet(staging)
+    # Rows of a block are gathered first: a few files of good size each instead of one per task.
+    merged.hint("rebalance", BLOCK).write.partitionBy(BLOCK).parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")
