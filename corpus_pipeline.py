@@ -18,8 +18,12 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the count limits and the n-gram regression."""
-    return quality_rules.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Keep the documents that pass the count limits and the n-gram regression.
+
+    The regression learns from all documents in ``sf_dir``: those still here have next to no bad ones among them.
+    """
+    return quality_rules.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"),
+                                   spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

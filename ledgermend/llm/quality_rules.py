@@ -189,8 +189,12 @@ def judge_quality(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass the rules, with all their columns."""
+def keep_good(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+    """The documents that pass the rules, with all their columns.
+
+    ``examples`` holds the labelled texts to learn from; it is needed where ``docs`` was filtered by quality before.
+    """
     name = free_name(docs, "verdict")
-    scored = docs.withColumn(name, judged(F.col("text").cast("string"), learn(docs, labels)))
+    model = learn(docs if examples is None else examples, labels)
+    scored = docs.withColumn(name, judged(F.col("text").cast("string"), model))
     return scored.where(~base_failed(F.col(name)) & (F.col(name)["probability"] >= KEEP_PROBABILITY)).drop(name)
