@@ -7,9 +7,9 @@ sorted sequence. With each n-gram goes its discounted probability, and with each
 leaves to shorter contexts, both as 16-bit logarithms.
 
 Counting spreads over tasks by ranges of n-grams; each range becomes one file in the shared folder. To score
-a text a task maps those files and searches only among the successors of the current context. All words count;
-longer n-grams are kept from ``MIN_COUNT`` occurrences on, and the rest of their probability goes to the
-shorter context, so probabilities always sum to one.
+a text a task maps those files and searches only among the successors of the current context. Every n-gram
+counts, also one seen once; what the discount takes from its probability goes to the shorter context, so
+probabilities always sum to one.
 
 Defined results: null and empty texts are just an end; repeated rows are counted and scored each time; an
 empty table, or one without training texts, gives a model that knows no word.
@@ -33,7 +33,6 @@ from ledgermend.llm.storage import checkpointed, create_file, map_file, new_fold
 from ledgermend.llm.words import Texts, chunks
 
 ORDER = 3
-MIN_COUNT = 2
 DISCOUNT = 0.75
 HELD_OUT_FOLD = (5, 1)
 END = np.uint64(0x1D8AF066E0A2C5B7)  # stands for the end of a text among the word hashes
@@ -111,7 +110,7 @@ class Trie:
         return number[back], count[back]
 
     def follow(self, depth: int, parents: np.ndarray, words: np.ndarray):
-        """Number of each n-gram (-1 if not kept), its discounted share, and what its parent leaves over."""
+        """Number of each n-gram (-1 if unknown), its discounted share, and what its parent leaves over."""
         level = self.levels[depth]
         # Each distinct pair is looked up once; an unknown word has no pair but its parent's rest.
         keys, back = np.unique(parents * (self.n_known + 1) + words + 1, return_inverse=True)
@@ -243,9 +242,7 @@ def _successor_builder(folder: str, bounds: list[int], end: int, n_known: int):
         parents, words = np.divmod(keys.astype(np.int64), n_known)
         parents -= first
         totals = np.bincount(parents, weights=counts, minlength=last - first)
-        kept = counts >= MIN_COUNT
-        parents, words = parents[kept], words[kept]
-        share = (counts[kept] - DISCOUNT) / totals[parents]
+        share = (counts - DISCOUNT) / totals[parents]
         rest = 1.0 - np.bincount(parents, weights=share, minlength=last - first)
         pointers = np.concatenate([[0], np.cumsum(np.bincount(parents, minlength=last - first))])
         # Each parent's successors start from the last value of the parent before it.

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgermend.llm import language_model, mixing, ngram_join, packing, quality_classifier, quality_rules
@@ -233,9 +234,7 @@ def test_language_model_equals_brute_force(spark, odd):
     following = [defaultdict(list) for _ in range(2)]
     for k in (1, 2):
         for gram, n in grams[k].items():
-            # A three-word n-gram counts only below a kept two-word one.
-            if k == 1 or grams[1][gram[:2]] >= language_model.MIN_COUNT:
-                following[k - 1][gram[:-1]].append(n)
+            following[k - 1][gram[:-1]].append(n)
 
     def chance(context, word):
         if not context:
@@ -243,10 +242,9 @@ def test_language_model_equals_brute_force(spark, odd):
         lower, all_ = chance(context[1:], word), following[len(context) - 1].get(context)
         if not all_:
             return lower
-        kept = [n for n in all_ if n >= language_model.MIN_COUNT]
         n = grams[len(context)][(*context, word)]
-        own = (n - language_model.DISCOUNT) / sum(all_) if n >= language_model.MIN_COUNT else 0.0
-        return own + (1 - sum(k - language_model.DISCOUNT for k in kept) / sum(all_)) * lower
+        own = (n - language_model.DISCOUNT) / sum(all_) if n else 0.0
+        return own + language_model.DISCOUNT * len(all_) / sum(all_) * lower
 
     expected = Counter()
     for doc_id, text in docs:
@@ -263,6 +261,14 @@ def test_language_model_equals_brute_force(spark, odd):
         assert r["score"] == pytest.approx(scores[(r["doc_id"], r["n_tokens"], round(r["base_score"], 4))], rel=2e-3, abs=0.01)
 
 
+def test_language_model_knows_what_it_saw_once(spark):
+    # Made-up texts of the same words: one as it was learned, one in another order.
+    seen, other = "the old mill grinds fine white flour", "flour white fine grinds mill old the"
+    trie = language_model.train(spark.createDataFrame([(seen,)], "text string"))
+    scores = language_model.scores(pa.array([seen, other]), trie).field("score").to_pylist()
+    assert scores[0] > scores[1] + 2
+
+
 def test_language_model_without_training_texts(spark, empty_docs):
     trie = language_model.train(empty_docs.select("text"))
     assert trie.n_tokens == 0 and len(trie.levels) == 1
