@@ -252,15 +252,17 @@ class Detection:
     def with_json(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """``rows``, each a request of the window, with the payload and metadata stored with it.
 
-        Rows equal in request id and update time are copies, so these two find the version in the log.
+        Rows equal in request id and update time are copies, so these two find the version in the log, also
+        where one of them is null.
         """
         keys = [f"{prefix}evchop_id", f"{prefix}last_updated_date"]
         stored = filter_window(self._stored, self.window).select(
-            F.col("evchop_id").alias(keys[0]),
-            F.col("last_updated_date").alias(keys[1]),
+            F.col("evchop_id").alias("_stored_id"),
+            F.col("last_updated_date").alias("_stored_date"),
             *[F.col(c).alias(f"{prefix}{c}") for c in JSON_COLUMNS],
         )
-        return rows.join(stored, keys).dropDuplicates(keys)
+        same = F.col(keys[0]).eqNullSafe(F.col("_stored_id")) & F.col(keys[1]).eqNullSafe(F.col("_stored_date"))
+        return rows.join(stored, same).drop("_stored_id", "_stored_date").dropDuplicates(keys)
 
     def plain_candidates(self) -> DataFrame:
         rows = self.with_json(self.owed_rows())

@@ -63,6 +63,15 @@ def test_base_case(spark):
     assert (r["remaining_pot_after_rake"], r["no_of_user"], r["credit_total"]) == (Decimal("70.00"), 2, Decimal("70.90"))
 
 
+def test_a_request_without_update_time_is_kept(spark):
+    undated = [(*log_row(1)[:-1], None)]
+    folder = ledger(spark, base_tables(txn_log=undated))
+    assert [(r["evchop_id"], r["payload"]) for r in detection.plain_candidates(spark, folder).collect()] == [(1, "{}")]
+    assert repair.reconciliation_request_run(spark, folder).count() == 1
+    no_result = ledger(spark, base_tables(txn_log=undated, hand_results=[]))
+    assert [r["evchop_id"] for r in repair.stuck_candidates(spark, no_result).collect()] == [1]
+
+
 @pytest.mark.parametrize("closer", [(175, 1), (213, 1), (175, 0), (213, None)])
 def test_any_closer_in_window_closes(spark, closer):
     assert plan(spark, txn_log=[log_row(1), log_row(2, type_id=closer[0], processed=closer[1], status=297)]) == []
