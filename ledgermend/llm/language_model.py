@@ -36,7 +36,7 @@ ORDER = 3
 DISCOUNT = 0.75
 HELD_OUT_FOLD = (5, 1)
 END = np.uint64(0x1D8AF066E0A2C5B7)  # stands for the end of a text among the word hashes
-CHUNK = 4 << 20
+CHUNK = 1 << 20  # bytes of text counted or scored at a time
 FLUSH_ROWS = 4_000_000
 _STEPS = 4096.0  # of the stored logarithms, per power of ten
 _COUNTS = pa.schema([("part", pa.int32()), ("keys", pa.large_binary()), ("counts", pa.large_binary())])
@@ -53,7 +53,7 @@ def _share(stored: np.ndarray) -> np.ndarray:
 
 @dataclass
 class _Level:
-    """One level of the trie; its parts are opened on first use and stay mapped in the worker."""
+    """One level of the trie. A worker maps one part at a time, so its memory does not grow with the model."""
 
     paths: list[str]
     firsts: list[int]  # index of each part's first n-gram
@@ -65,6 +65,7 @@ class _Level:
 
     def part(self, i: int) -> list:
         if i not in self.opened:
+            self.opened.clear()
             batch = pa.ipc.open_file(map_file(self.paths[i])).get_batch(0)
             parts = [column[0].as_buffer() for column in batch.columns]
             sequences = [EliasFano.load(parts[k: k + 4]) for k in range(0, len(parts) - 2, 4)]
