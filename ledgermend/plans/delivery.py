@@ -5,12 +5,18 @@ rows whose id the ledger has already credited or reconciled, rows that contradic
 excluded, each with its reason on record, so planned rows equal sent rows plus excluded rows.
 
 The rest is written as a queue of bounded groups. Before a group is sent, its intent is recorded; after it, its
-outcomes are. A later run leaves out what was delivered or refused. A request with an intent but no outcome may
-have reached the service before the run stopped: it is reported as ``unconfirmed`` and never sent again by
-itself. Keep speculative execution off for delivery jobs, because it would repeat calls.
+outcomes are. A later run leaves out what was delivered or refused.
+
+No request is sent twice by itself. Whatever may have reached the service without a recorded reply is reported as
+``unconfirmed`` and left alone from then on: requests of a run that stopped, requests of a task whose worker was lost
+(Spark repeats the task, but the repeated attempt only records them), and requests that ended in an error after which
+the service may have paid, such as a timeout. Each group is sent from its own stored files without a shuffle, so a
+lost executor can only repeat tasks, which know that they are repeated, and never a whole stage.
 
 A transport is any picklable callable taking the request as a dict and returning a reply dict
-(``{"response": bool, "idempotent": bool, ...}``) or raising. The default sends nothing.
+(``{"response": bool, "idempotent": bool, ...}``) or raising. It raises ``NotSent`` (or lets a refused connection
+through) if the request certainly never left; such a request is ``failed`` and sent again by the next run. The default
+transport sends nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +28,7 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,13 +49,21 @@ KEYS = ["transaction_id", "transaction_type"]
 GROUP_ROWS = 10_000  # requests sent between two records of intent
 
 
+class NotSent(Exception):
+    """Raised by a transport for a request that certainly did not reach the service."""
+
+
 def dry_run(request: dict) -> dict:
     """The default transport: sends nothing."""
     return {"dry_run": True}
 
 
 def _send_all(transport: Transport, run_id: str, reply_field: str | None):
+    """Sends each request once. A repeated attempt of a task sends nothing, as the first one may have sent anything."""
+    sends = transport is not dry_run
+
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        repeated = sends and TaskContext.get().attemptNumber() > 0
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
@@ -64,6 +79,10 @@ def _send_all(transport: Transport, run_id: str, reply_field: str | None):
                     "reply": None,
                     "attempted_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
                 }
+                if repeated:
+                    row |= {"status": "unconfirmed", "error": "a worker was lost while sending it or its neighbours"}
+                    out.append(row)
+                    continue
                 try:
                     reply = transport(request) or {}
                     row["reply"] = json.dumps(reply, sort_keys=True, default=str)
@@ -75,7 +94,7 @@ def _send_all(transport: Transport, run_id: str, reply_field: str | None):
                         row["idempotent"] = bool(reply.get("idempotent", False))
                         row["status"] = "delivered" if ok else "refused"
                 except Exception as exc:  # every failure becomes a recorded outcome
-                    row["status"] = "failed"
+                    row["status"] = "failed" if isinstance(exc, (NotSent, ConnectionRefusedError)) else "unconfirmed"
                     row["error"] = f"{type(exc).__name__}: {exc}"
                 out.append(row)
             yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTCOME_SCHEMA.split(", ")])
@@ -117,16 +136,21 @@ def deliver(
             F.coalesce("excluded", F.lit("an earlier run stopped while sending it")).alias("error"),
             F.lit(None).cast("string").alias("reply"), F.current_timestamp().alias("attempted_at")),
         f"{ack_path}/outcomes")
-    ready = queued.where("state = 'ready'")
+    ready = queued.where("state = 'ready'").select("flow", *KEYS, "request")
     groups = -(-ready.count() // GROUP_ROWS)
-    ready = ready.withColumn("send_group", F.pmod(F.xxhash64(*KEYS), F.lit(max(groups, 1))))
     n = parallelism or spark.sparkContext.defaultParallelism
+    # Each of the n tasks writes one file per group, which n tasks then send.
+    (ready.withColumn("send_group", F.pmod(F.xxhash64(*KEYS), F.lit(max(groups, 1))))
+     .repartition(n, *KEYS).write.partitionBy("send_group").parquet(f"{queue}-groups"))
     for group in range(groups):
-        now = ready.where(F.col("send_group") == group)
+        path = f"{queue}-groups/send_group={group}"
+        if not _exists(spark, path):
+            continue
+        now = spark.read.schema(ready.schema).parquet(path)
         if transport is not dry_run:
             _record(now.select(F.lit(run_id).alias("run_id"), *KEYS, F.current_timestamp().alias("intended_at")),
                     f"{ack_path}/intents")
-        _record(now.repartition(n, "transaction_id").mapInPandas(_send_all(transport, run_id, reply_field), OUTCOME_SCHEMA),
+        _record(now.mapInPandas(_send_all(transport, run_id, reply_field), OUTCOME_SCHEMA),
                 f"{ack_path}/outcomes")
     return _stored(spark, f"{ack_path}/outcomes", OUTCOME_SCHEMA).where(F.col("run_id") == run_id)
 
@@ -165,10 +189,14 @@ def _record(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = filesystem(spark, path)
+    return fs.exists(p)
+
+
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A record table; empty if no run has written to it yet."""
-    fs, p, _ = filesystem(spark, path)
-    return spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _latest(spark: SparkSession, ack_path: str) -> DataFrame:

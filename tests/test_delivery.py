@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
+import subprocess
 import sys
+from collections import Counter
+from pathlib import Path
 
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -21,7 +25,7 @@ class FlakyWallet:
 
     def __call__(self, request):
         if request["transactionID"] == self.fail_id:
-            raise ConnectionError("wallet unreachable")
+            raise ConnectionRefusedError("wallet unreachable")
         return {"response": request["transactionID"] != self.refuse_id, "idempotent": False}
 
 
@@ -149,3 +153,60 @@ def test_the_wallet_gets_its_own_request_format(spark, sf001):
         assert body["evChopDebitAmount"]["potAfterRake"] == float(row["pot_after_rake"])
         assert set(body["evChopCreditAmount"]) == {"evChopFees", "remainingPotAfterRake", "remainingSplashDropAmount"}
         assert json.loads(body["evChopCreditMetaData"]) == {"message": "EvChop credit trxn fix"}
+
+
+def test_an_error_that_may_hide_a_payment_is_never_sent_again(spark, tmp_out):
+    def wallet(request):
+        """Made-up wallet: one request times out, one never leaves."""
+        if request["transactionID"] == "1":
+            raise TimeoutError("no reply")
+        if request["transactionID"] == "2":
+            raise delivery.NotSent("no route")
+        return {"response": True}
+
+    requests = spark.range(4).selectExpr(
+        "'plain' AS flow", "cast(id AS string) AS transaction_id", "'C' AS transaction_type",
+        """concat('{"transactionID": "', id, '"}') AS request""")
+    first = {r["transaction_id"]: r["status"] for r in delivery.deliver(requests, wallet, tmp_out).collect()}
+    assert first == {"0": "delivered", "1": "unconfirmed", "2": "failed", "3": "delivered"}
+    again = {r["transaction_id"]: r["status"] for r in delivery.deliver(requests, lambda r: {"response": True}, tmp_out).collect()}
+    assert again == {"1": "unconfirmed", "2": "delivered"}
+
+
+# Delivers 60 made-up requests with a wallet that logs each call and kills its own worker at the first call for id 7.
+LOST_WORKER = """
+import json, os, signal, sys
+from pyspark.sql import SparkSession
+from ledgermend.plans import delivery
+
+folder = sys.argv[1]
+spark = (SparkSession.builder.master("local[4,3]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "4").config("spark.checkpoint.dir", folder).getOrCreate())
+
+def wallet(request):
+    name = request["transactionID"]
+    with open(f"{folder}/calls", "a") as file:
+        file.write(name + "\\n")
+    if name == "7":
+        os.kill(os.getpid(), signal.SIGKILL)
+    return {"response": True}
+
+requests = spark.range(60).selectExpr("'plain' AS flow", "cast(id AS string) AS transaction_id", "'C' AS transaction_type",
+    \"\"\"concat('{"transactionID": "', id, '"}') AS request\"\"\")
+for run in (1, 2):
+    found = delivery.deliver(requests, wallet, f"{folder}/acks").collect()
+    with open(f"{folder}/run{run}", "w") as file:
+        json.dump({r["transaction_id"]: r["status"] for r in found}, file)
+"""
+
+
+def test_a_lost_worker_sends_nothing_twice(tmp_out):
+    root = str(Path(__file__).parent.parent)
+    subprocess.run([sys.executable, "-c", LOST_WORKER, tmp_out], check=True, timeout=240, capture_output=True,
+                   env=os.environ | {"PYTHONPATH": root})
+    calls = Counter(Path(tmp_out, "calls").read_text().split())
+    first, second = (json.loads(Path(tmp_out, f"run{run}").read_text()) for run in (1, 2))
+    assert max(calls.values()) == 1
+    assert len(first) == 60 and first["7"] == "unconfirmed"
+    assert all(calls[i] == 1 for i, status in first.items() if status == "delivered")
+    assert second == {i: "unconfirmed" for i, status in first.items() if status == "unconfirmed"}
