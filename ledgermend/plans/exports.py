@@ -171,7 +171,11 @@ def credits_amount(credits) -> F.Column:
 
 
 def partner_batches(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
-    rows = exports.partner_rows(_files(spark, source))
+    return batch_facts(exports.partner_rows(_files(spark, source)), config)
+
+
+def batch_facts(rows: DataFrame, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Hand, table, number of credits and their amount of each stored batch."""
     credits = F.col("batch.splashShareableCreditPayload")
     return rows.select(
         "file_id",

@@ -94,6 +94,11 @@ WALLET_ENTRIES = _fields(
     ("created_date", NTZ),
 )
 
+# Credits booked for partner splash batches; the players' own stakes and wins are in WALLET_ENTRIES.
+SPLASH_WALLET_ENTRIES = T.StructType(
+    [*WALLET_ENTRIES.fields[:-1], T.StructField("internal_reference_number", T.StringType()), WALLET_ENTRIES.fields[-1]]
+)
+
 EXPORT_FILES = _fields(
     ("file_id", T.LongType()),
     ("file_name", T.StringType()),
@@ -115,6 +120,7 @@ TABLES: dict[str, T.StructType] = {
     "hand_users": HAND_USERS,
     "pool_ledger": POOL_LEDGER,
     "wallet_entries": WALLET_ENTRIES,
+    "splash_wallet_entries": SPLASH_WALLET_ENTRIES,
     "export_files": EXPORT_FILES,
     "enum_codes": ENUM_CODES,
 }

@@ -1,8 +1,8 @@
 """Raw export files (one row per file, whole text in ``body``) turned into typed rows.
 
-Export files grow in number, not in length, so each file is handled inside one task: the body
-is split into elements or lines with built-in functions and exploded. There is no shuffle and no
-Python in the path; one file never has to fit anywhere but in its own row.
+A file's body is only cut into raw elements or lines where it is read. These are then dealt out over
+all tasks in blocks, and parsed and typed there, so one long export keeps no single task busy. Everything
+is done with built-in functions.
 
 * JSON exports are one array per file. Elements are first taken out as raw text
   (``from_json(body, array<string>)``), then parsed one by one with a declared all-text schema,
@@ -41,6 +41,17 @@ LOG_EXPORT_SCHEMA = T.StructType(
 EXPORT_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+BLOCK_ROWS = 1_000
+
+
+def spread(rows: DataFrame, position: str) -> DataFrame:
+    """Deal raw elements or lines out over all tasks, in blocks of ``BLOCK_ROWS`` of a file.
+
+    The number of tasks follows the measured size of the text, as in any other exchange.
+    """
+    return rows.repartition("file_id", F.floor(F.col(position) / BLOCK_ROWS))
+
+
 def json_array_elements(files: DataFrame, *kinds: str, schema: T.StructType | None = None) -> DataFrame:
     """One row per element of each file's JSON array.
 
@@ -61,16 +72,17 @@ def json_array_elements(files: DataFrame, *kinds: str, schema: T.StructType | No
         )
 
     staged = chosen.select("file_id", "kind", arr.alias("_arr"))
-    return staged.select(
-        "file_id",
-        "kind",
-        F.col("_arr").isNull().alias("bad_file"),
-        F.posexplode_outer(F.transform("_arr", parse)).alias("row_index", "_el"),
-    ).where("bad_file OR row_index IS NOT NULL").select(
+    raw = staged.select(
+        "file_id", "kind", F.col("_arr").isNull().alias("bad_file"), F.posexplode_outer("_arr").alias("row_index", "_raw"),
+    ).where("bad_file OR row_index IS NOT NULL")
+    return spread(raw, "row_index").select(
+        "file_id", "kind", "bad_file", F.col("row_index").cast("bigint").alias("row_index"),
+        F.explode(F.array(parse(F.col("_raw")))).alias("_el"),
+    ).select(
         "file_id",
         "kind",
         "bad_file",
-        F.col("row_index").cast("bigint").alias("row_index"),
+        "row_index",
         F.col("_el.element").alias("element"),
         F.coalesce(F.col("_el.is_object"), F.lit(False)).alias("is_object"),
         F.col("_el.rec").alias("rec"),
@@ -289,10 +301,8 @@ def sheet_cells(files: DataFrame) -> DataFrame:
         .select("file_id", header.alias("header"), F.split(body, "\r?\n").alias("_lines"))
         .select("file_id", checked_positions.alias("_pos"), layout.alias("layout"), "_lines")
     )
-    exploded = per_file.select(
-        "file_id", "_pos", "layout",
-        F.posexplode(F.transform("_lines", _cells)).alias("_line", "cells"),
-    )
+    lines = spread(per_file.select("file_id", "_pos", "layout", F.posexplode("_lines").alias("_line", "_text")), "_line")
+    exploded = lines.select("file_id", "_pos", "layout", "_line", F.explode(F.array(_cells(F.col("_text")))).alias("cells"))
     non_empty = F.exists("cells", lambda c: c.isNotNull() & (c != F.lit("")))
     raw = F.transform(
         F.col("_pos"),

@@ -21,6 +21,7 @@ JDBC_SPLIT_KEYS = {
     "hand_users": "game_id",
     "pool_ledger": "pool_entry_id",
     "wallet_entries": "entry_id",
+    "splash_wallet_entries": "entry_id",
     "export_files": "file_id",
 }
 
@@ -103,6 +104,10 @@ class Ledger:
     def wallet_entries(self) -> DataFrame:
         return self.table("wallet_entries")
 
+    @property
+    def splash_wallet_entries(self) -> DataFrame:
+        return self.table("splash_wallet_entries")
+
     @property
     def export_files(self) -> DataFrame:
         return self.table("export_files")

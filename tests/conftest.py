@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 LEDGER_TABLES = (
     "txn_log", "txn_history", "hand_results", "hand_users",
-    "pool_ledger", "wallet_entries", "export_files", "enum_codes",
+    "pool_ledger", "wallet_entries", "splash_wallet_entries", "export_files", "enum_codes",
 )
 
 

@@ -10,6 +10,7 @@ from decimal import Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermend.plans import exports as E
 from tests.compare import assert_same_rows, spark_rows
@@ -314,3 +315,19 @@ def test_remaining_splash_mismatch(spark, folder):
             expected.append((fid, line, computed))
     got = E.remaining_splash_mismatch(spark, path).select("file_id", "line_no", "computed")
     assert_same_rows(spark_rows(got), expected)
+
+
+def test_one_long_export_is_typed_by_several_tasks(spark):
+    # A made-up export of 100,000 elements in a single file.
+    elements = [{"EVCHOP_ID": i, "TRANSACTION_ID": str(i), "TRANSACTION_AMOUNT": 1.25, "potAfterRake": "2.50"} for i in range(100_000)]
+    one_file = spark.createDataFrame([(1, "stuck", json.dumps(elements))], "file_id long, kind string, body string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        typed = E.exports.typed_log_exports(one_file).select("row_index", "evchop_id", "pot_after_rake", F.spark_partition_id().alias("task"))
+        parts = typed.groupBy("task").agg(F.count("*").alias("n"), F.sum("evchop_id").alias("ids"), F.sum("pot_after_rake").alias("pot"),
+                                          F.count_if(F.col("row_index") != F.col("evchop_id")).alias("moved")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(parts) > 4 and max(p["n"] for p in parts) < 50_000
+    assert sum(p["n"] for p in parts) == 100_000 and sum(p["ids"] for p in parts) == sum(range(100_000))
+    assert sum(p["pot"] for p in parts) == 250_000 and not any(p["moved"] for p in parts)
