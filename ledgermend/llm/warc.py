@@ -32,6 +32,7 @@ from ledgermend.llm.storage import checkpointed, create_file, join_lookup, map_f
 BLOCK_LINES = 1000
 DEDUPE_FROM_BYTES = 0
 READ_BATCH_BYTES = 8 << 20
+READ_ADDRESSES = 4_000  # read by one task
 _DIRECTORY = pa.schema([("first_key", pa.string()), ("index", pa.string()), ("archive", pa.string()),
                         ("offset", pa.int64()), ("length", pa.int64())])
 _CAPTURE = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
@@ -211,8 +212,10 @@ def read_captures(folder: str, urls: DataFrame) -> DataFrame:
                         found, size = [], 0
             yield pa.RecordBatch.from_pylist(found, schema=_CAPTURE)
 
-    # In key order, so that a task reads its blocks and archives from front to back.
-    return keys.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(rows, from_arrow_schema(_CAPTURE))
+    # In key order, so that a task reads its blocks and archives from front to back. The keys alone are so small that
+    # their measured size would put all of them, and with them all archives, into one task.
+    tasks = max(-(-urls.count() // READ_ADDRESSES), 1)
+    return keys.repartitionByRange(tasks, "key").sortWithinPartitions("key").mapInArrow(rows, from_arrow_schema(_CAPTURE))
 
 
 def archive_pages(spark: SparkSession, source: str) -> DataFrame:
