@@ -11,14 +11,16 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.config import CLOSER_TYPES, DEBIT, DEBIT_FAILED
+from ledgermend.config import CLOSER_TYPES, DEBIT
 from ledgermend.functions.json import is_json_object, parse_debit_payload, parse_meta_data
 from ledgermend.functions.money import to_money_number
 from ledgermend.functions.time import ntz
+from ledgermend.session import checkpoint_dir
 
+TABLE_GROUPS = 64
 
 # --- fee model -----------------------------------------------------------------------------------
 
@@ -61,89 +63,64 @@ def fee_model(examples: DataFrame, train_before: str, tolerance: float = 1.00, r
 def debit_examples(log_current: DataFrame, horizon_hours: int = 24) -> DataFrame:
     """One example per debited id: features known at debit time, and the label.
 
-    label = 1 when no closer of the id is created within ``horizon_hours`` after the first debit.
-    Features come only from the id's debit rows and their stored payload and metadata.
+    label = 1 when no closer of the id is created within ``horizon_hours`` after the first debit. Features come only
+    from the id's first debit row and the request stored with it: retries, the processed flag and closers are known
+    later, so they are not used.
     """
     rows = log_current.where(F.col("transaction_id").isNotNull())
-    is_debit = F.col("transaction_type_id") == DEBIT
-    debits = rows.where(is_debit)
-    first = debits.groupBy("transaction_id").agg(
-        F.min("created_date").alias("debit_at"),
-        F.count(F.lit(1)).alias("debit_rows"),
-        F.count(F.when(F.col("is_processed").isNull() | (F.col("is_processed") == 0), 1)).alias("unprocessed_rows"),
-        F.count(F.when(F.col("transaction_status_id") == DEBIT_FAILED, 1)).alias("failed_rows"),
-        F.min_by(
-            F.struct("table_id", "game_type", "tournament_type", "big_blind", "no_of_users",
-                     "transaction_amount", "payload", "meta_data", "is_processed"),
-            "evchop_id",
-        ).alias("d"),
-    )
-    closers = rows.where(F.col("transaction_type_id").isin(*CLOSER_TYPES)).select(
-        "transaction_id", F.col("created_date").alias("closer_at")
-    )
-    closed = (
-        first.select("transaction_id", "debit_at")
-        .join(closers, "transaction_id")
-        .where(
-            (F.col("closer_at") >= F.col("debit_at"))
-            & (F.col("closer_at") <= F.col("debit_at") + F.expr(f"INTERVAL {horizon_hours} HOURS"))
-        )
-        .select("transaction_id")
-        .distinct()
-        .withColumn("_closed", F.lit(1))
-    )
+    debit, closer = F.col("transaction_type_id") == DEBIT, F.col("transaction_type_id").isin(*CLOSER_TYPES)
+    known = F.struct("table_id", "game_type", "tournament_type", "big_blind", "no_of_users", "transaction_amount",
+                     "payload", "meta_data")
+    ids = rows.groupBy("transaction_id").agg(
+        F.min(F.when(debit, F.col("created_date"))).alias("debit_at"),
+        F.min_by(F.when(debit, known), F.when(debit, F.struct("created_date", "evchop_id"))).alias("d"),
+        F.collect_set(F.when(closer, F.col("created_date"))).alias("closed_at"),  # an id has a few closers at most
+    ).where("debit_at IS NOT NULL")
+    in_time = F.exists("closed_at", lambda at: at.between(
+        F.col("debit_at"), F.col("debit_at") + F.expr(f"INTERVAL {horizon_hours} HOURS")))
     payload = parse_debit_payload(F.col("d.payload"))
     meta = parse_meta_data(F.col("d.meta_data"))
-    ex = first.join(closed, "transaction_id", "left")
-    return ex.select(
-        "transaction_id",
-        "debit_at",
-        F.when(F.col("_closed").isNull(), 1).otherwise(0).cast("int").alias("label"),
-        F.col("d.table_id").alias("table_id"),
-        F.coalesce(F.col("d.game_type"), F.lit("?")).alias("game_type"),
-        F.coalesce(F.col("d.tournament_type"), F.lit("?")).alias("tournament_type"),
-        F.coalesce(F.col("d.big_blind").cast("double"), F.lit(0.0)).alias("f_big_blind"),
-        F.coalesce(F.col("d.no_of_users").cast("double"), F.lit(0.0)).alias("f_users"),
-        F.coalesce(F.col("d.transaction_amount").cast("double"), F.lit(0.0)).alias("f_amount"),
-        F.col("debit_rows").cast("double").alias("f_debit_rows"),
-        F.col("unprocessed_rows").cast("double").alias("f_unprocessed"),
-        F.col("failed_rows").cast("double").alias("f_failed"),
+
+    def number(column: Column | str) -> Column:
+        return F.coalesce(F.col(column).cast("double") if isinstance(column, str) else column.cast("double"), F.lit(0.0))
+
+    return ids.select(
+        "transaction_id", "debit_at", F.when(in_time, 0).otherwise(1).alias("label"),
+        F.coalesce("d.game_type", F.lit("?")).alias("game_type"),
+        F.coalesce("d.tournament_type", F.lit("?")).alias("tournament_type"),
+        F.pmod(F.xxhash64("d.table_id"), F.lit(TABLE_GROUPS)).cast("string").alias("table_group"),
+        number("d.big_blind").alias("f_big_blind"), number("d.no_of_users").alias("f_users"),
+        number("d.transaction_amount").alias("f_amount"),
         is_json_object(F.col("d.payload")).cast("double").alias("f_payload_ok"),
         is_json_object(F.col("d.meta_data")).cast("double").alias("f_meta_ok"),
-        F.coalesce(to_money_number(payload["evChopDebitAmount"]["splashDropAmount"]).cast("double"), F.lit(0.0)).alias(
-            "f_splash"
-        ),
-        F.coalesce(F.size(meta["potDetails"]).cast("double"), F.lit(0.0)).alias("f_pots"),
-        F.hour("debit_at").cast("double").alias("f_hour"),
-        F.coalesce(F.col("d.is_processed").cast("double"), F.lit(-1.0)).alias("f_processed_flag"),
+        number(to_money_number(payload["evChopDebitAmount"]["splashDropAmount"])).alias("f_splash"),
+        number(F.size(meta["potDetails"])).alias("f_pots"), F.hour("debit_at").cast("double").alias("f_hour"),
     )
 
 
+def checkpointed_examples(log_current: DataFrame) -> DataFrame:
+    """The examples, written once, as each of the model's fits reads them again."""
+    checkpoint_dir(log_current.sparkSession)
+    return debit_examples(log_current).checkpoint()
+
+
 def stuck_risk_model(log_current: DataFrame, train_before: str, seed: int = 11) -> DataFrame:
     """Train a gradient-boosted classifier on past debits and score debits from ``train_before`` on.
 
-    Tables differ in how often they get stuck, so each table's past unclosed rate (smoothed
-    toward the overall rate, learned from training ids only) is a feature.
+    Tables differ in how often they get stuck. A table enters as one of ``TABLE_GROUPS`` groups, whose risk the
+    classifier learns from the training labels like that of any other category.
     """
-    ex = debit_examples(log_current)
+    examples = checkpointed_examples(log_current)
     cut = ntz(train_before)
-    train = ex.where(F.col("debit_at") < cut)
-    prior = float(train.agg(F.avg("label")).first()[0] or 0.0)
-    table_rate = train.groupBy("table_id").agg(
-        ((F.sum("label") + F.lit(20.0) * prior) / (F.count(F.lit(1)) + F.lit(20.0))).alias("f_table_rate")
-    )
-    data = ex.join(table_rate, "table_id", "left").withColumn(
-        "f_table_rate", F.coalesce(F.col("f_table_rate"), F.lit(prior))
-    )
-    numeric = [c for c in data.columns if c.startswith("f_")]
+    numeric = [c for c in examples.columns if c.startswith("f_")]
+    kinds = {"game_type": "i_game", "tournament_type": "i_tournament", "table_group": "i_table"}
     stages = [
-        StringIndexer(inputCol="game_type", outputCol="i_game", handleInvalid="keep"),
-        StringIndexer(inputCol="tournament_type", outputCol="i_tournament", handleInvalid="keep"),
-        VectorAssembler(inputCols=numeric + ["i_game", "i_tournament"], outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=seed, maxBins=64),
+        *[StringIndexer(inputCol=column, outputCol=index, handleInvalid="keep") for column, index in kinds.items()],
+        VectorAssembler(inputCols=[*numeric, *kinds.values()], outputCol="features"),
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=seed, maxBins=2 * TABLE_GROUPS),
     ]
-    model = Pipeline(stages=stages).fit(data.where(F.col("debit_at") < cut))
-    scored = model.transform(data.where(F.col("debit_at") >= cut))
+    model = Pipeline(stages=stages).fit(examples.where(F.col("debit_at") < cut))
+    scored = model.transform(examples.where(F.col("debit_at") >= cut))
     return scored.select(
         "transaction_id",
         "debit_at",

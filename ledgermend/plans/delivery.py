@@ -311,18 +311,19 @@ def partner_delivery_run(
     config: RepairConfig = DEFAULT_CONFIG,
     transport: Transport = dry_run,
 ) -> DataFrame:
-    """Send stored partner batches once each; record the batch flag and every user's result.
+    """Send the stored partner batches that may be sent, once each; record the batch flag and every user's result.
 
-    The request is the stored batch with ``action`` added, which tells the transport whether to credit or reconcile.
+    Batches that are unusable, booked already or in conflict are excluded with that reason. The request is the stored batch with ``action`` added, which tells the transport whether to credit or reconcile.
     """
-    from ledgermend.plans import exports
+    from ledgermend.plans import statements
 
-    plan = exports.partner_replay_run(spark, source, config, keep_payload=True)
+    plan = statements.partner_request_run(spark, source, config)
     requests = plan.select(
         F.lit("partner").alias("flow"),
         "transaction_id",
-        F.col("splash_transaction_type").alias("transaction_type"),
+        F.col("call").alias("transaction_type"),
         _with_action(F.col("payload"), F.col("action")).alias("request"),
+        F.when(F.col("decision") != "send", F.col("decision")).alias("excluded"),
     )
     outcomes = deliver(requests, transport, output_path(spark, "deliveries", "partners"), "transaction_successful")
     user_results = F.from_json(

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.config import DEFAULT_CONFIG, RepairConfig
-from ledgermend.operators import outages, partner_requests, players, settlement, statements
+from ledgermend.operators import outages, partner_requests, players, settlement, statements, wallet_requests
+from ledgermend.operators.repair import applied_keys
 from ledgermend.operators.versions import distinct_entries, latest_versions
 from ledgermend.plans import exports, repair
-from ledgermend.plans.sinks import write_outcomes, write_table
+from ledgermend.plans.sinks import plan_path, write_outcomes, write_table
 from ledgermend.session import output_path
 from ledgermend.sources.by_transaction import store_by_transaction
 from ledgermend.sources.tables import Ledger
@@ -77,3 +78,25 @@ def active_players_rolling(spark: SparkSession, source: str, config: RepairConfi
     """Approximate different players of the last 7 and 30 days, from daily summaries that are written and kept."""
     summaries = write_table(players.daily_players(Ledger(spark, source).hand_users), output_path(spark, "summaries", "daily_players"))
     return players.rolling_players(summaries)
+
+
+def wallet_request_run(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Complete wallet requests of the plain, splash and stuck plans, those to send apart from those held back."""
+    plans = {
+        "plain": repair.plain_repair_run(spark, source, config),
+        "splash": exports.splash_repair_run(spark, source, config),
+        "stuck": exports.stuck_refund_run(spark, source, config),
+    }
+    rows = wallet_requests.wallet_requests(plans, applied_keys(Ledger(spark, source).txn_log, config), config)
+    outcome = F.when(F.col("decision") == "send", "send").otherwise("held")
+    written, _ = write_outcomes(rows, "wallet_request_run", outcome)
+    return written.drop("outcome")
+
+
+def partner_wallet_reconciliation(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Partner batch credits that the wallet did not book as exported; credits without an id are written apart."""
+    places = ("file_id", "row_index", "credit_index")  # files repeat batches
+    credits = exports.flatten_partner_credits(spark, source, config).drop(*places).distinct()
+    booked = distinct_entries(Ledger(spark, source).splash_wallet_entries).where("amount > 0")
+    write_table(partner_requests.without_key(credits, booked), plan_path(spark, "partner_wallet_reconciliation", "without_id"))
+    return partner_requests.wallet_differences(credits, booked)

@@ -107,3 +107,16 @@ def test_approx_latency_quantiles_within_rank_bounds(spark, sf001):
         for col, q in (("p50_seconds", 0.5), ("p90_seconds", 0.9), ("p99_seconds", 0.99)):
             lo, hi = rank(vals, max(q - 0.01, 0.0)), rank(vals, min(q + 0.01, 1.0))
             assert lo <= got[t][col] <= hi, (t, col)
+
+
+def test_risk_features_are_known_at_debit_time(spark, sf001):
+    from ledgermend.operators import models
+    from ledgermend.operators.versions import latest_versions
+    from ledgermend.sources.tables import Ledger
+
+    log = latest_versions(Ledger(spark, sf001).txn_log)
+    first = log.where("transaction_type_id = 176").groupBy("transaction_id").agg(
+        F.min_by("evchop_id", F.struct("created_date", "evchop_id")).alias("first_id"))
+    only_first = log.join(first, F.col("evchop_id") == F.col("first_id"), "left_semi").withColumn("is_processed", F.lit(None).cast("int"))
+    with_all, with_first = (set(map(tuple, models.debit_examples(rows).drop("label").collect())) for rows in (log, only_first))
+    assert with_all == with_first and with_all

@@ -186,3 +186,56 @@ def test_changes_add_up_to_the_open_debits(spark, sf001):
     changes = Counter(r["change"] for r in jobs.repair_cycle_changes(spark, sf001).collect())
     assert changes["kept"] + changes["new"] + changes["late"] > 0 and changes["kept"] + changes["cleared"] > 0
     assert detection.open_debits(spark, sf001).count() > 0
+
+
+# --- wallet requests and credits -----------------------------------------------------------------------
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_wallet_requests_match_plain_decisions(spark, folder):
+    path = os.path.join(data_root(), folder)
+    found = jobs.wallet_request_run(spark, path).collect()
+    plans = {"plain": repair.plain_repair_run(spark, path), "splash": exports.splash_repair_run(spark, path),
+             "stuck": exports.stuck_refund_run(spark, path)}
+    closed = {r["transaction_id"] for r in Ledger(spark, path).txn_log.where("transaction_type_id IN (175, 213)").collect()}
+    names = ["transaction_id", "hand_id", "table_id", "pot_after_rake", "splash_drop_amount", "remaining_pot_after_rake",
+             "remaining_splash_drop_amount", "evchop_fees", "big_blind", "mini_game_type", "tournament_type", "no_of_user"]
+    bodies = defaultdict(list)
+    for flow, plan in plans.items():
+        for r in plan.collect():
+            bodies[tuple(r[n] for n in names)].append(flow)
+    per_id = Counter(body[0] for body in bodies)
+
+    def decision(body):
+        if None in body[:8]:
+            return "incomplete"
+        return "applied" if body[0] in closed else "conflict" if per_id[body[0]] > 1 else "send"
+
+    expected = [(*body, sorted(set(flows)), len(flows), decision(body)) for body, flows in bodies.items()]
+    got = [(r["transactionID"], r["handID"], r["tableID"], *r["evChopDebitAmount"], *r["evChopCreditAmount"], r["bigBlind"],
+            r["miniGameType"], r["tournamentType"], r["noOfUser"], r["flows"], r["requests"], r["decision"]) for r in found]
+    assert_same_rows(got, expected)
+    assert len(found[0]) == 18 and sum(r["requests"] for r in found) == sum(plan.count() for plan in plans.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_partner_credits_match_plain_sums(spark, folder):
+    path = os.path.join(data_root(), folder)
+    batch, wallet, entries = defaultdict(int), defaultdict(int), {}
+    credits = exports.flatten_partner_credits(spark, path).drop("file_id", "row_index", "credit_index").collect()
+    for r in set(credits):
+        batch[r["transaction_id"], r["user_id"], r["partner_id"]] += r["amount"] or 0
+    for r in Ledger(spark, path).splash_wallet_entries.where("amount > 0").collect():
+        entries[r["entry_id"]] = r
+    number = Counter()
+    for r in entries.values():
+        wallet[r["transaction_id"], r["user_id"], r["partner_id"]] += r["amount"]
+        number[r["transaction_id"], r["user_id"], r["partner_id"]] += 1
+    expected = []
+    for key in batch.keys() | wallet.keys():
+        a, b = batch.get(key), wallet.get(key)
+        if None not in key and a != b:
+            issue = "missing_in_wallet" if b is None else "missing_in_batches" if a is None else "amount_mismatch"
+            expected.append((*key, issue, a, b, number[key]))
+    assert expected
+    assert_same_rows(spark_rows(jobs.partner_wallet_reconciliation(spark, path)), expected)
