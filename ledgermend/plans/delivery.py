@@ -12,6 +12,7 @@ No request is sent twice by itself. Whatever may have reached the service withou
 (Spark repeats the task, but the repeated attempt only records them), and requests that ended in an error after which
 the service may have paid, such as a timeout. Each group is sent from its own stored files without a shuffle, so a
 lost executor can only repeat tasks, which know that they are repeated, and never a whole stage.
+``resolve_unconfirmed`` settles such requests later by what the ledgers show.
 
 A transport is any picklable callable taking the request as a dict and returning a reply dict
 (``{"response": bool, "idempotent": bool, ...}``) or raising. It raises ``NotSent`` (or lets a refused connection
@@ -33,7 +34,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermend.config import DEFAULT_CONFIG, RepairConfig
+from ledgermend.operators.partner_requests import CALLS, booked_batches
 from ledgermend.operators.repair import applied_keys
+from ledgermend.plans.sinks import write_table
 from ledgermend.session import output_path
 from ledgermend.sources.tables import scan_ledger
 from ledgermend.streaming.versioned import filesystem
@@ -44,9 +47,10 @@ OUTCOME_SCHEMA = (
     "run_id string, flow string, transaction_id string, transaction_type string, status string, "
     "response boolean, idempotent boolean, error string, reply string, attempted_at timestamp"
 )
-INTENT_SCHEMA = "run_id string, transaction_id string, transaction_type string, intended_at timestamp"
+INTENT_SCHEMA = "run_id string, flow string, transaction_id string, transaction_type string, intended_at timestamp"
 KEYS = ["transaction_id", "transaction_type"]
 GROUP_ROWS = 10_000  # requests sent between two records of intent
+WAIT = dt.timedelta(hours=1)  # how long the service may take to book a request
 
 
 class NotSent(Exception):
@@ -148,7 +152,7 @@ def deliver(
             continue
         now = spark.read.schema(ready.schema).parquet(path)
         if transport is not dry_run:
-            _record(now.select(F.lit(run_id).alias("run_id"), *KEYS, F.current_timestamp().alias("intended_at")),
+            _record(now.select(F.lit(run_id).alias("run_id"), "flow", *KEYS, F.current_timestamp().alias("intended_at")),
                     f"{ack_path}/intents")
         _record(now.mapInPandas(_send_all(transport, run_id, reply_field), OUTCOME_SCHEMA),
                 f"{ack_path}/outcomes")
@@ -199,12 +203,20 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
+def _known_outcomes(spark: SparkSession, ack_path: str) -> DataFrame:
+    return _stored(spark, f"{ack_path}/outcomes", OUTCOME_SCHEMA).where("status NOT IN ('excluded', 'unconfirmed')")
+
+
+def _unconfirmed(spark: SparkSession, ack_path: str) -> DataFrame:
+    """Intents whose run recorded no certain outcome for them."""
+    known = _known_outcomes(spark, ack_path).select("run_id", *KEYS)
+    return _stored(spark, f"{ack_path}/intents", INTENT_SCHEMA).join(known, ["run_id", *KEYS], "left_anti")
+
+
 def _latest(spark: SparkSession, ack_path: str) -> DataFrame:
     """Latest status of each request ever tried, and whether that settles it."""
-    outcomes = _stored(spark, f"{ack_path}/outcomes", OUTCOME_SCHEMA).where("status NOT IN ('excluded', 'unconfirmed')")
-    intents = _stored(spark, f"{ack_path}/intents", INTENT_SCHEMA)
-    lost = intents.join(outcomes.select("run_id", *KEYS), ["run_id", *KEYS], "left_anti").select(
-        *KEYS, F.lit("unconfirmed").alias("status"), F.col("intended_at").alias("attempted_at"))
+    outcomes = _known_outcomes(spark, ack_path)
+    lost = _unconfirmed(spark, ack_path).select(*KEYS, F.lit("unconfirmed").alias("status"), F.col("intended_at").alias("attempted_at"))
     return (
         outcomes.select(*KEYS, "status", "attempted_at").union(lost).groupBy(*KEYS)
         .agg(F.max_by("status", "attempted_at").alias("last"),
@@ -216,6 +228,36 @@ def _latest(spark: SparkSession, ack_path: str) -> DataFrame:
     )
 
 
+def resolve_unconfirmed(spark: SparkSession, ack_path: str, booked: DataFrame, wait: dt.timedelta = WAIT) -> DataFrame:
+    """Settle unconfirmed requests by the ledgers; one row per request with its ``resolution``.
+
+    ``booked`` has transaction_id, transaction_type and ``complete``: whether all that the request pays is booked, or
+    only a part. It must be read from ledgers that are up to date. The resolution is 'confirmed' (paid in full; recorded
+    as delivered), 'released' (nothing is booked; the next delivery sends it), 'partly_paid' (stays unconfirmed, as
+    sending it again could pay a part twice) or 'waiting' (sent less than ``wait`` ago, so the service may still book it).
+    """
+    resolution = (
+        F.when(F.col("complete"), "confirmed")
+        .when(F.col("intended_at") > F.current_timestamp() - F.lit(wait), "waiting")
+        .when(F.col("complete").isNull(), "released").otherwise("partly_paid")
+    )
+    ledger = booked.groupBy(*KEYS).agg(F.bool_and("complete").alias("complete"))
+    # Written before it is recorded, as the records decide what is unconfirmed.
+    resolved = write_table(
+        _unconfirmed(spark, ack_path).join(ledger, KEYS, "left").select(
+            "run_id", "flow", *KEYS, "intended_at", resolution.alias("resolution")),
+        f"{ack_path}/resolutions/{uuid.uuid4().hex}")
+    paid = F.col("resolution") == "confirmed"
+    _record(
+        resolved.where("resolution IN ('confirmed', 'released')").select(
+            "run_id", "flow", *KEYS, F.when(paid, "delivered").otherwise("released").alias("status"),
+            F.when(paid, F.lit(True)).alias("response"), F.lit(None).cast("boolean").alias("idempotent"),
+            F.when(paid, "no reply; the ledger shows it as paid").otherwise("no reply; the ledger does not show it").alias("error"),
+            F.lit(None).cast("string").alias("reply"), F.current_timestamp().alias("attempted_at")),
+        f"{ack_path}/outcomes")
+    return resolved
+
+
 def deliver_credits(requests: DataFrame, transport: Transport, ack_path: str) -> DataFrame:
     """Send credit requests (flow, transaction_id, transaction_type, request) one per row."""
     return deliver(requests, transport, ack_path, "response")
@@ -356,3 +398,25 @@ def delivery_status(requests: DataFrame, ack_path: str) -> DataFrame:
 def delivery_status_report(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """The latest recorded status of every planned credit request, per flow. Nothing is sent."""
     return delivery_status(_planned_credits(spark, source, config), output_path(spark, "deliveries", "credits"))
+
+
+def unconfirmed_request_resolution(
+    spark: SparkSession,
+    source: str,
+    config: RepairConfig = DEFAULT_CONFIG,
+    wait: dt.timedelta = WAIT,
+    deliveries: str | None = None,
+) -> DataFrame:
+    """Settle credit and partner requests that were sent without a known outcome, by what the ledgers show.
+
+    ``deliveries`` is the folder with the records of the credit and partner deliveries. A credit is paid if the log has a
+    credit or reconciliation of its id, a partner batch if the wallet booked the credit of every user in it.
+    """
+    from ledgermend.plans import exports
+
+    deliveries = deliveries or output_path(spark, "deliveries")
+    credits = applied_keys(scan_ledger(spark, source, "txn_log"), config).withColumn("complete", F.lit(True))
+    batches = booked_batches(exports.flatten_partner_credits(spark, source, config), scan_ledger(spark, source, "splash_wallet_entries"))
+    calls = batches.withColumn("transaction_type", F.explode(F.array(*[F.lit(call) for call in CALLS.values()])))
+    return resolve_unconfirmed(spark, f"{deliveries}/credits", credits, wait).unionByName(
+        resolve_unconfirmed(spark, f"{deliveries}/partners", calls, wait))

@@ -7,14 +7,16 @@ shared folder and returns the written plan. Nothing is sent.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.config import DEFAULT_CONFIG, RepairConfig
 from ledgermend.functions.money import remaining_splash, to_long, to_money_number
-from ledgermend.operators import crosscheck, repair
+from ledgermend.operators import candidates, credits, crosscheck, repair
 from ledgermend.operators.versions import distinct_postings, latest_versions
+from ledgermend.plans.detection import detection
 from ledgermend.plans.sinks import write_outcomes, write_plan
 from ledgermend.schemas import MONEY, MONEY_SUM
 from ledgermend.sources import exports
@@ -139,6 +141,20 @@ def splash_totals(spark: SparkSession, source: str, config: RepairConfig = DEFAU
     )
 
 
+def export_coverage(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For every open debit, whether the exported files hold it once and for the flow that should repair it."""
+    plain = exports.typed_log_exports(_files(spark, source)).where("kind = 'plain' AND reason IS NULL")
+    accepted = {
+        "plain": plain,
+        "splash": _splash_rows(spark, source).where("reject IS NULL"),
+        "stuck": _stuck_elements(spark, source).where("reject IS NULL"),
+    }
+    exported = reduce(DataFrame.unionByName, [rows.select("transaction_id", F.lit(flow).alias("flow")) for flow, rows in accepted.items()])
+    found = detection(spark, source, config)
+    routes = candidates.routing_report(found).join(found.open_debits().select("transaction_id", "debit_amount"), "transaction_id")
+    return credits.export_coverage(routes, exported)
+
+
 def remaining_pot_mismatch(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sheet rows whose stated remaining pot is not the debited pot plus profit/loss."""
     rows = exports.typed_sheets(_files(spark, source), blank_amount_is_zero=False).where(F.col("reason").isNull())

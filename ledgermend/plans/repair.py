@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermend.config import CREDIT, DEFAULT_CONFIG, RepairConfig
 from ledgermend.functions.json import debit_amounts
 from ledgermend.functions.time import ntz
-from ledgermend.operators import candidates, repair
+from ledgermend.operators import candidates, credits, repair
 from ledgermend.operators.candidates import OPEN_CTE, PAYLOAD_AMOUNTS
 from ledgermend.operators.detect import HAND_FACTS_CTE, PLAIN_CANDIDATES_SQL, Detection
 from ledgermend.operators.versions import latest_versions
@@ -42,6 +42,19 @@ def stuck_refund_from_log(spark: SparkSession, source: str, config: RepairConfig
     return written
 
 
+def splash_repair_from_log(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Whole splash flow from the ledger: the credit of every open debit that had a splash, written and not sent."""
+    requests = credits.splash_credits(detection(spark, source, config), Ledger(spark, source).pool_ledger)
+    written, _ = write_plan(requests, "splash_repair_from_log", F.col("credit_total"))
+    return written
+
+
+def credited_amount_audit(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Closed debits that were credited more or less than their hand owed."""
+    ledger = Ledger(spark, source)
+    return credits.credit_differences(ledger.txn_log, ledger.hand_results)
+
+
 def routing_report(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every open debit with one repair route: stuck, splash, plain or unresolved."""
     return candidates.routing_report(detection(spark, source, config))
