@@ -1,12 +1,12 @@
 """Main text of web pages: block rules in two passes.
 
-A page is cut into blocks at block-level tags. The first pass decides what it can: blocks in menus,
-footers, sidebars, notices, adverts, forms and reader comments, and blocks made of links, are boilerplate;
-long blocks with enough stop words are text. The second pass gives each undecided block, mostly a short
-one, the label of its nearest decided neighbour; at equal distance text wins.
+A page is cut into blocks at block-level tags. Parts that the page itself sets aside are left out first: menus,
+footers, sidebars, notices, adverts, forms and reader comments. The first pass then decides what it can: blocks made
+of links are boilerplate, long blocks with enough stop words are text. The second pass gives each undecided block,
+short or in words that no stop-word list knows, the label of its nearest decided neighbour; at equal distance text
+wins. Parts set aside are no neighbours, so a short line next to a menu or footer follows the text it belongs to.
 
-Where a page marks its article (``article`` or ``main``), only blocks in it can be text, and words that no
-stop-word list knows never make an article's block boilerplate.
+Where a page marks its article (``article`` or ``main``), that is one more hint: only blocks in it can be text.
 
 Defined results: null or empty pages, and pages without text, give an empty string; markup that is cut
 off or badly nested is read as far as it goes; repeated rows are extracted alike; no length is capped.
@@ -136,16 +136,13 @@ class _Blocks(HTMLParser):
         return self.blocks
 
 
-def _first_pass(text: str, linked: int, boilerplate: bool, article: bool, marked: bool) -> bool | None:
+def _first_pass(text: str, linked: int) -> bool | None:
     """True for text, False for boilerplate, None if undecided."""
-    if boilerplate or (marked and not article) or linked > MAX_LINK_SHARE * len(text):
+    if linked > MAX_LINK_SHARE * len(text):
         return False
-    if len(text) < LONG_BLOCK:
-        return None
     words = text.lower().split()
-    if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words):
-        return True
-    return None if article else False
+    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
+    return True if len(text) >= LONG_BLOCK and stops >= MIN_STOP_SHARE * len(words) else None
 
 
 def _nearest(labels: list[bool | None]) -> list[bool]:
@@ -166,17 +163,14 @@ def main_text(html: str | None) -> str:
     """The main text of one page, one line per block."""
     if not html:
         return ""
-    blocks = _Blocks().read(html)
-    marked = any(article and not boilerplate for _, _, boilerplate, article in blocks)
-    labels = [_first_pass(*block, marked) for block in blocks]
-    if marked:  # neighbours count only inside the article, where set-aside parts decide nothing
-        inside = [i for i, b in enumerate(blocks) if b[3] and not b[2]]
-        for i, text in zip(inside, _nearest([labels[i] or None for i in inside]), strict=True):
-            if labels[i] is None:
-                labels[i] = text
-    else:
-        labels = _nearest(labels)
-    return "\n".join(block[0] for block, text in zip(blocks, labels, strict=True) if text)
+    blocks = [(text, linked, article) for text, linked, aside, article in _Blocks().read(html) if not aside]
+    marked = any(article for _, _, article in blocks)
+    blocks = [block for block in blocks if block[2] or not marked]
+    labels = [_first_pass(text, linked) for text, linked, _ in blocks]
+    # Links are part of a marked article's text, so there they say nothing about their neighbours.
+    near = _nearest([label or None for label in labels] if marked else labels)
+    return "\n".join(block[0] for block, label, follows in zip(blocks, labels, near, strict=True)
+                     if (follows if label is None else label))
 
 
 def text_column(html: Column) -> Column:

@@ -5,6 +5,9 @@ shrunk to that of its registered domain, the domain's to that of its suffix, and
 pages, with beta-binomial priors. How strongly is estimated from how far the children of each parent differ.
 A page is blocked only if even the lower bound of its host's posterior is above ``MAX_BAD_SHARE``.
 
+``judge_pages`` takes the outcomes from document labels: the second part of a page's path is the id of the document
+that it shows (``/en/7817``), and a document of low quality or a toxic one is a bad outcome of its host.
+
 Defined results: a null address, or one without ``://``, has an empty host and path, fits no rule and is
 judged by the share of all pages; without any outcomes nothing but the rules blocks; repeated rows are judged
 alike; an empty table gives an empty table.
@@ -12,7 +15,7 @@ alike; an empty table gives an empty table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.llm.storage import checkpointed, join_lookup
@@ -26,6 +29,8 @@ RULES = (
 )
 MAX_BAD_SHARE = 0.5
 BOUND_DEVIATIONS = 1.645  # one-sided 95 %
+# Second labels under which countries register sites, as in ``co.uk``: there the suffix has two parts.
+SHARED_SECOND_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "mil", "ne", "net", "or", "org")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -80,11 +85,17 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     counts = outcomes.where(F.col("bad").isNotNull()).groupBy(host_of(F.col("url")).alias("host")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"))
     labels = F.split("host", r"\.")
+    before_last = F.try_element_at(labels, F.lit(-2))
+    shared = (F.length(F.element_at(labels, -1)) == 2) & F.coalesce(before_last.isin(*SHARED_SECOND_LABELS), F.lit(False))
+    suffix_parts = F.when(shared, 2).otherwise(1)
+
+    def last(parts: Column) -> Column:
+        return F.array_join(F.slice(labels, F.greatest(F.size(labels) - parts + 1, F.lit(1)), parts), ".")
+
     level = checkpointed(
         hosts.select("host").union(counts.select("host")).distinct().join(counts, "host", "left")
         .select("host", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("bad", F.lit(0)).alias("bad"),
-                F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".").alias("domain"),
-                F.element_at(labels, -1).alias("suffix"), F.lit(0).alias("root")))
+                last(suffix_parts + 1).alias("domain"), last(suffix_parts).alias("suffix"), F.lit(0).alias("root")))
     domains = level.groupBy("domain", "suffix", "root").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix", "root").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     root = suffixes.groupBy("root").agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1.0)).alias("share"))
@@ -108,3 +119,13 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES) -> DataFrame:
         .select("page_id", "host", "path", F.col("match")["rule"].alias("rule"),
                 F.coalesce(F.col("match")["verdict"], learned).alias("verdict"), "bad_share")
     )
+
+
+def judge_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Every page of ``source`` judged, with the labels of the documents that pages show as outcomes."""
+    pages = spark.read.parquet(f"{source}/pages.parquet").select("page_id", "url")
+    labels = spark.read.parquet(f"{source}/labels.parquet").select(
+        "doc_id", F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1).otherwise(0).alias("bad"))
+    shown = F.regexp_extract(path_of(F.col("url")), r"^/[a-z]+/([0-9]{1,18})", 1)
+    outcomes = pages.select("url", F.when(shown != "", shown).cast("long").alias("doc_id"))
+    return judge_urls(pages, outcomes.join(labels, "doc_id").select("url", "bad"))

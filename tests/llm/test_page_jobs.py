@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import html
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermend.llm import embedding_join, html_text, url_filter, warc
 from ledgermend.llm.elias_fano import EliasFano
@@ -70,6 +73,25 @@ def test_rules_and_reputation(spark, pages):
     assert url_filter.judge_urls(pages.limit(0), outcomes).count() == 0
 
 
+def test_sites_under_two_part_suffixes_have_their_own_reputation(spark):
+    # Made-up outcomes: one bad site and many good ones under the same suffix, judged for hosts never seen before.
+    for suffix in ("net", "co.uk", "com.au"):
+        seen = [(f"http://h{i % 6}.bad.{suffix}/{i}", 1) for i in range(60)] + [(f"http://www.s{i % 20}.{suffix}/{i}", 0) for i in range(200)]
+        asked = spark.createDataFrame([(1, f"http://new.bad.{suffix}/"), (2, f"http://new.s1.{suffix}/"), (3, f"http://{suffix}/")],
+                                      "page_id long, url string")
+        found = url_filter.judge_urls(asked, spark.createDataFrame(seen, "url string, bad int")).collect()
+        assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "allow", 3: "allow"}, suffix
+
+
+@pytest.mark.parametrize("url, host, path", [
+    ("HTTP://Www.Ä.Org:80?q=/a", "www.Ä.org:80", ""), ("a://b://c/d#e", "b:", "//c/d"), ("x://", "", ""), ("//no.scheme/a", "", ""),
+    ("http://u@h.com/a b\n/c?d", "u@h.com", "/a b\n/c"), ("", "", ""), (None, "", ""),
+])
+def test_host_and_path_of_odd_addresses(spark, url, host, path):
+    row = spark.createDataFrame([(url,)], "url string").select(url_filter.host_of(F.col("url")), url_filter.path_of(F.col("url"))).first()
+    assert tuple(row) == (host, path)
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<nav><a href=/>Home</a></nav>", ""),
     ("<body><header>Top</header><article><h1>Title</h1><p>One  &amp;\n two</p><br><p>Three</p></article>"
@@ -89,6 +111,23 @@ def test_short_blocks_follow_their_neighbours():
     assert html_text.main_text(page) == f"Short lead\n{prose}"
 
 
+def test_pages_without_an_article_tag_give_the_same_text(spark, sf0001, odd):
+    """The text of the article, taken apart by its tags alone, on the stored pages with the tag taken away."""
+    compared = 0
+    for folder in (sf0001, odd):
+        for (page,) in spark.read.parquet(f"{folder}/pages.parquet").where("html IS NOT NULL").select("html").distinct().collect():
+            parts = re.findall(r"(?s)<article>(.*?)</article>", page)
+            if len(parts) != 1 or re.search(r"<(?!/?(?:p|b|i|em|strong|h[1-6]|br)\b)", parts[0]):
+                continue
+            lines = re.split(r"</?(?:p|h[1-6])\b[^>]*>", parts[0])
+            lines = [" ".join(html.unescape(re.sub(r"<[^>]*>", " " if "<br" in line else "", line)).split()) for line in lines]
+            plain = page.replace("<article>", "<div>").replace("</article>", "</div>")
+            assert html_text.main_text(plain).split() == "\n".join(line for line in lines if line).split()
+            assert html_text.main_text(plain) == html_text.main_text(page)
+            compared += 1
+    assert compared > 20
+
+
 def cosine_components(rows):
     """Links and components by comparing every pair."""
     usable = [i for i, (_, v, label) in enumerate(rows)
