@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.llm.storage import checkpointed
+from ledgermend.llm.storage import checkpointed, join_lookup
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -34,3 +34,16 @@ def components(links: DataFrame) -> DataFrame:
         found = found.join(merged, found["root"] == merged["of"], "left").select(
             "node", F.coalesce("into", "root").alias("root"))
     return checkpointed(found)
+
+
+def with_smallest(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``component_id``, the smallest ``key`` of all rows with the same ``root``; its own where that is null.
+
+    Only roots of several keys are looked up, so neither single rows nor those of a very large component are moved.
+    """
+    smallest = checkpointed(
+        rows.where("root IS NOT NULL").groupBy(F.col("root").alias("of"))
+        .agg(F.min(key).alias("component_id"), F.max(key).alias("largest"), F.count_if(F.col(key).isNull()).alias("nulls"))
+        .where("component_id <> largest OR nulls > 0").select("of", "component_id"))
+    return join_lookup(rows, smallest, F.col("root") == F.col("of"), "left").withColumn(
+        "component_id", F.coalesce("component_id", key)).drop("of")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.llm.components import components
+from ledgermend.llm.components import components, with_smallest
 from ledgermend.llm.storage import checkpointed
 
 MIN_COSINE = 0.93
@@ -166,11 +166,9 @@ def link_embeddings(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame
     known = classes.select("class", "copies").join(links, F.col("class") == F.col("id"), "left").select(
         "class", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "class").alias("root"))
     joined = checkpointed(named.select("vec_id", "class").join(known, "class", "left").select("vec_id", "n_links", "root"))
-    smallest = joined.where("root IS NOT NULL").groupBy("root").agg(F.min("vec_id").alias("component_id"))
-    component = F.coalesce("component_id", "vec_id")
-    return joined.join(smallest, "root", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"))
+    return with_smallest(joined, "vec_id").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "component_id",
+        (F.col("vec_id") == F.col("component_id")).alias("kept"))
 
 
 def join_embeddings(spark: SparkSession, source: str) -> DataFrame:

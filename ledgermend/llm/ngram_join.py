@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.llm.components import components
+from ledgermend.llm.components import components, with_smallest
 from ledgermend.llm.storage import checkpointed, free_name
 from ledgermend.llm.words import Texts, chunks, mix, windows
 
@@ -279,10 +279,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rows = rows.join(groups, rows["set_id"] == groups["node"], "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("root"))
-    rows = checkpointed(rows)
-    smallest = rows.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return with_smallest(checkpointed(rows), "doc_id").select("doc_id", "n_shingles", "component_id")
 
 
 def join_documents(spark: SparkSession, source: str) -> DataFrame:
