@@ -138,12 +138,10 @@ def open_exposure_by_day(open_chosen: DataFrame) -> DataFrame:
     )
 
 
-def player_open_exposure(open_chosen: DataFrame, shares: DataFrame) -> DataFrame:
-    joined = open_chosen.select("transaction_id", F.col("chosen_evchop_id").alias("evchop_id")).join(
-        shares, "evchop_id"
-    )
-    return joined.groupBy("player_id").agg(
-        F.count_distinct("transaction_id").alias("open_hands"),
+def player_open_exposure(shares: DataFrame) -> DataFrame:
+    """Open debits and expected amount per player, from the shares in one request of each open debit."""
+    return shares.groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("open_hands"),
         money_sum(F.col("expected_amount")).alias("expected_amount"),
     )
 

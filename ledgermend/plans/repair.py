@@ -14,7 +14,7 @@ from ledgermend.operators.detect import HAND_FACTS_CTE, PLAIN_CANDIDATES_SQL, De
 from ledgermend.operators.versions import latest_versions
 from ledgermend.plans.detection import detection
 from ledgermend.plans.sinks import write_outcomes, write_plan, write_table
-from ledgermend.schemas import MONEY_SUM, TXN_LOG_COLUMNS
+from ledgermend.schemas import MONEY_SUM
 from ledgermend.session import output_path
 from ledgermend.sources.tables import Ledger
 
@@ -141,18 +141,21 @@ def repair_until_settled(
 ) -> DataFrame:
     """Apply the pending plain credits as closers and detect again until nothing more is owed.
 
-    Each round's new closer rows are written to the shared folder and read back, so the next
-    round's plan starts from a short lineage. One small summary row per round reaches the driver.
+    The window's current rows are written once and read by every round. Each round's new closer rows are
+    written to the shared folder and read back too, so the next round's plan starts from a short lineage.
+    One small summary row per round reaches the driver.
     """
     t = Ledger(spark, source)
-    base = latest_versions(t.txn_log)
+    base = detection(spark, source, config).log_window
+    stored = t.txn_log.select("transaction_id", "transaction_type_id")
     added: DataFrame | None = None
     rounds = []
     work = output_path(spark, "plans", "repair_until_settled")
     for n in range(1, max_rounds + 1):
         current = base if added is None else base.unionByName(added)
         det = Detection(current, t.txn_history, t.hand_users, t.hand_results, config.window, current=True)
-        pending = write_table(pending_from(det, current, config), f"{work}/round={n}/requests")
+        closed = stored if added is None else stored.unionByName(added.select(*stored.columns))
+        pending = write_table(pending_from(det, closed, config), f"{work}/round={n}/requests")
         summary = pending.agg(
             F.count(F.when(F.col("status") == "pending", 1)).alias("pending"),
             F.count(F.when(F.col("status") == "conflict", 1)).alias("conflicts"),
@@ -171,7 +174,7 @@ def repair_until_settled(
                     else ntz(config.window.end).alias(c) if c in ("created_date", "last_updated_date")
                     else F.lit(None).cast(base.schema[c].dataType).alias(c)
                 )
-                for c in TXN_LOG_COLUMNS
+                for c in base.columns
             ]
         )
         new_rows = write_table(closers, f"{work}/round={n}/closers")

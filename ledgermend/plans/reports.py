@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.config import DEBIT, DEFAULT_CONFIG, POOL_TYPES, SPLASH_MARKER, RepairConfig
 from ledgermend.operators import audit, pots, reports
 from ledgermend.operators.candidates import CHOSEN
-from ledgermend.operators.detect import open_debit_summary
+from ledgermend.operators.detect import Detection, open_debit_summary
 from ledgermend.operators.versions import distinct_entries, distinct_postings, latest_versions
 from ledgermend.plans.sinks import plan_path, write_table
 from ledgermend.session import output_path
@@ -67,8 +69,13 @@ def player_ev_shares(spark: SparkSession, source: str, config: RepairConfig = DE
 
 def player_open_exposure(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per player, the expected share of pots still held in open debits."""
-    shares = pots.player_ev_shares(_debit_pot_rows(spark, source))
-    return reports.player_open_exposure(_open_chosen(spark, source, config), shares)
+    t = Ledger(spark, source)
+    found = Detection(t.txn_log, t.txn_history, t.hand_users, t.hand_results, config.window)
+    # Pots are read only of the debits left open, not of the whole log.
+    debits = found.with_json(found.open_debits(carry=("evchop_id", "last_updated_date")), "chosen_").select(
+        F.col("chosen_evchop_id").alias("evchop_id"), "transaction_id", "hand_id",
+        F.lit(DEBIT).alias("transaction_type_id"), F.col("chosen_meta_data").alias("meta_data"))
+    return reports.player_open_exposure(pots.player_ev_shares(pots.flatten_pots(debits)))
 
 
 def player_link_components(spark: SparkSession, source: str, config: RepairConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -205,52 +212,28 @@ def control_audit(spark: SparkSession, source: str, config: RepairConfig = DEFAU
     t = Ledger(spark, source)
     log = _log(spark, source)
     history = distinct_postings(t.txn_history)
-    expected = audit.expected_fees(t.hand_results, log)
-    sheet = exports.sheet_table(spark, source)
-    pot_rows = pots.flatten_pots(log)
-    hl = audit.history_log_reconciliation(log, history)
-    sp = audit.splash_pool_reconciliation(history, t.pool_ledger)
-
-    def line(name: str, checked: DataFrame, violations: DataFrame) -> DataFrame:
-        tagged = checked.select(F.lit(1).alias("c"), F.lit(0).alias("v")).unionByName(
-            violations.select(F.lit(0).alias("c"), F.lit(1).alias("v"))
-        )
-        return tagged.agg(
-            F.lit(name).alias("check_name"),
-            F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("checked"),
-            F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("violations"),
-        )
-
-    hl_ids = (
-        log.where((F.col("transaction_type_id") == 176) & (F.col("transaction_status_id") == 294) & F.col("transaction_id").isNotNull())
-        .select("transaction_id")
-        .unionByName(history.where((F.col("transaction_type_id") == 176) & F.col("transaction_id").isNotNull()).select("transaction_id"))
-        .distinct()
-    )
-    sp_ids = (
-        history.where((F.col("transaction_type_id") == 208) & (F.col("transaction_amount") > 0)).select("transaction_id")
-        .unionByName(t.pool_ledger.where(F.col("type") == "SPLASH_DEBIT").select("transaction_id"))
-        .distinct()
-    )
-    sheet_checked = sheet.where(
-        F.col("debit_pot_after_rake").isNotNull() & F.col("ev_profitloss").isNotNull() & F.col("remaining_pot_after_rake").isNotNull()
-    )
-    sheet_bad = sheet_checked.where(
-        F.col("remaining_pot_after_rake") != (F.col("debit_pot_after_rake") + F.col("ev_profitloss"))
-    )
+    stated = ("debit_pot_after_rake", "ev_profitloss", "remaining_pot_after_rake")
+    sheet = exports.sheet_table(spark, source).select(*stated).dropna()
+    issue = F.col("issue").isNotNull()
+
+    def line(name: str, checked: DataFrame, violated: Column) -> DataFrame:
+        """Both counts from one pass over the rows checked."""
+        return checked.agg(F.lit(name).alias("check_name"), F.count(F.lit(1)).alias("checked"),
+                           F.count_if(violated).alias("violations"))
+
     lines = [
-        line("fee_rule", expected.where(F.col("expected_fee").isNotNull()), audit.fee_rule_violations(expected)),
-        line("remaining_pot", sheet_checked, sheet_bad),
-        line("pot_sum", pots.readable_pot_rows(log), pots.pot_sum_check(log)),
-        line("win_chance", pot_rows.select("evchop_id", "pot_index").distinct(), pots.win_chance_check(pot_rows)),
-        line("transaction_id", log, audit.transaction_id_check(log)),
-        line("history_log", hl_ids, hl),
-        line("splash_pool", sp_ids, sp),
+        line("fee_rule", audit.expected_fees(t.hand_results, log).where("expected_fee IS NOT NULL"),
+             F.col("evchop_fee") != F.col("expected_fee")),
+        line("remaining_pot", sheet,
+             F.col("remaining_pot_after_rake") != F.col("debit_pot_after_rake") + F.col("ev_profitloss")),
+        line("pot_sum", pots.pot_sums(log), F.col("pot_sum") != F.col("total_pot")),
+        line("win_chance", pots.chance_sums(pots.flatten_pots(log)), pots.chances_off()),
+        line("transaction_id", log, audit.transaction_id_issue().isNotNull()),
+        line("history_log", audit.compared_debits(log, history.where(F.col("transaction_type_id") == DEBIT)), issue),
+        line("splash_pool", audit.compared_splashes(
+            history.where(F.col("transaction_type_id") == SPLASH_MARKER), t.pool_ledger), issue),
     ]
-    out = lines[0]
-    for part in lines[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, lines)
 
 
 # --- reference SQL (DuckDB) for the tests -----------------------------------------------------

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from ledgermend.plans import exports
 from ledgermend.plans import reports as R
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_root, duck
@@ -86,6 +87,10 @@ def test_components_match_union_find(spark, sf001):
 def test_control_audit_has_seven_lines(spark, sf001):
     rows = {r["check_name"]: r for r in R.control_audit(spark, sf001).collect()}
     assert set(rows) == {"fee_rule", "remaining_pot", "pot_sum", "win_chance", "transaction_id", "history_log", "splash_pool"}
-    assert rows["transaction_id"]["violations"] == R.transaction_id_check(spark, sf001).count()
-    assert rows["fee_rule"]["violations"] == R.fee_rule_violations(spark, sf001).count()
+    checks = {
+        "fee_rule": R.fee_rule_violations, "pot_sum": R.pot_sum_check, "win_chance": R.win_chance_check,
+        "transaction_id": R.transaction_id_check, "history_log": R.history_log_reconciliation,
+        "splash_pool": R.splash_pool_reconciliation, "remaining_pot": exports.remaining_pot_mismatch,
+    }
+    assert {name: r["violations"] for name, r in rows.items()} == {name: c(spark, sf001).count() for name, c in checks.items()}
     assert all(r["violations"] <= r["checked"] for r in rows.values())
