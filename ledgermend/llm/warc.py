@@ -174,20 +174,22 @@ class _Index:
         file.seek(row["offset"])
         return row["archive"], json.loads(zlib.decompress(file.read(row["length"])))
 
-    def find(self, key: str) -> Iterator[dict]:
-        """All captures of ``key``; they may run over several blocks."""
+    def blocks(self, key: str) -> range:
+        """The blocks that may hold captures of ``key``, by the directory alone."""
         # Keys are compared as UTF-8 bytes, the order that Spark sorted them in.
         sought = key.encode()
-        i = max(bisect.bisect_left(self.firsts, sought, key=_bytes) - 1, 0)
-        while i < len(self.firsts) and _bytes(self.firsts[i]) <= sought:
-            archive, lines = self.block(i)
-            for at in range(bisect.bisect_left(lines, sought, key=lambda line: line[0].encode()), len(lines)):
-                if lines[at][0] != key:
-                    break
-                file = self.file(archive)
-                file.seek(lines[at][1])
-                yield parse_record(zlib.decompress(file.read(lines[at][2]), 31))
-            i += 1
+        first = max(bisect.bisect_left(self.firsts, sought, key=_bytes) - 1, 0)
+        return range(first, bisect.bisect_right(self.firsts, sought, key=_bytes))
+
+    def captures(self, i: int, key: str) -> Iterator[dict]:
+        """All captures of ``key`` in block ``i``."""
+        archive, lines = self.block(i)
+        for at in range(bisect.bisect_left(lines, key.encode(), key=lambda line: line[0].encode()), len(lines)):
+            if lines[at][0] != key:
+                break
+            file = self.file(archive)
+            file.seek(lines[at][1])
+            yield parse_record(zlib.decompress(file.read(lines[at][2]), 31))
 
 
 def _bytes(value: pa.StringScalar) -> bytes:
@@ -195,16 +197,29 @@ def _bytes(value: pa.StringScalar) -> bytes:
 
 
 def read_captures(folder: str, urls: DataFrame) -> DataFrame:
-    """All captures of the distinct addresses in ``urls``, payloads included (null for revisits)."""
+    """All captures of the distinct addresses in ``urls``, payloads included (null for revisits).
+
+    The directory tells which index blocks an address can be in. Blocks are then dealt out over the tasks, so an
+    address with very many captures is read by many of them.
+    """
     keys = urls.select(url_key(F.col("url")).alias("key")).distinct()
 
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = None
+        for batch in batches:
+            index = index or _Index(f"{folder}/directory.arrow")
+            found = [(i, key) for key in batch.column(0).to_pylist() for i in index.blocks(key)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([i for i, _ in found], pa.int64()), pa.array([key for _, key in found], pa.string())],
+                names=["block", "key"])
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = None
         for batch in batches:
             index = index or _Index(f"{folder}/directory.arrow")
             found, size = [], 0
-            for key in batch.column(0):
-                for capture in index.find(key.as_py()):
+            for i, key in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                for capture in index.captures(i, key):
                     found.append(capture)
                     size += len(capture["payload"] or b"")
                     if size > READ_BATCH_BYTES:
@@ -212,10 +227,11 @@ def read_captures(folder: str, urls: DataFrame) -> DataFrame:
                         found, size = [], 0
             yield pa.RecordBatch.from_pylist(found, schema=_CAPTURE)
 
-    # In key order, so that a task reads its blocks and archives from front to back. The keys alone are so small that
-    # their measured size would put all of them, and with them all archives, into one task.
+    # The number of tasks is stated, as the keys alone are so small that their measured size would put all of them, and
+    # with them all archives, into one task. In order, a task reads each of its blocks once.
     tasks = max(-(-urls.count() // READ_ADDRESSES), 1)
-    return keys.repartitionByRange(tasks, "key").sortWithinPartitions("key").mapInArrow(rows, from_arrow_schema(_CAPTURE))
+    return (keys.mapInArrow(places, "block long, key string").repartition(tasks, "block")
+            .sortWithinPartitions("block", "key").mapInArrow(rows, from_arrow_schema(_CAPTURE)))
 
 
 def archive_pages(spark: SparkSession, source: str) -> DataFrame:

@@ -56,6 +56,16 @@ def test_a_lookup_reads_one_address(spark, pages):
     assert sorted(r["page_id"] for r in warc.read_captures(folder, asked).collect()) == [1, 2, 2]
 
 
+def test_an_address_with_many_captures_is_read_by_several_tasks(spark):
+    n = 3 * warc.READ_ADDRESSES
+    pages = spark.range(n).select(F.col("id").alias("page_id"), F.when(F.col("id") % 3 > 0, "http://a.org/x").alias("url"),
+                                  F.col("id").cast("string").alias("html"))
+    found = warc.read_captures(warc.write_archives(pages), pages)
+    per_task = found.groupBy("url", F.spark_partition_id().alias("task")).agg(F.count("*").alias("n")).collect()
+    assert sum(r["n"] for r in per_task) == n and found.select("page_id").distinct().count() == n
+    assert len([r for r in per_task if r["url"]]) > 1
+
+
 def test_rules_and_reputation(spark, pages):
     bad = [(f"http://bad.net/{i}", 1) for i in range(40)] + [(f"http://good.net/{i}", 0) for i in range(400)]
     outcomes = spark.createDataFrame([*bad, ("http://once.net/", 1), (None, 0), ("http://x.io/", None)], "url string, bad int")
