@@ -36,9 +36,11 @@ ORDER = 3
 DISCOUNT = 0.75
 HELD_OUT_FOLD = (5, 1)
 END = np.uint64(0x1D8AF066E0A2C5B7)  # stands for the end of a text among the word hashes
-CHUNK = 1 << 20  # bytes of text counted or scored at a time
+CHUNK = 1 << 20  # bytes of text hashed at a time
+LOOKUP_TOKENS = 1 << 19  # tokens looked up at a time, as each time reads through the whole model
 FLUSH_ROWS = 4_000_000
 _STEPS = 4096.0  # of the stored logarithms, per power of ten
+_SHARES = 10.0 ** (np.arange(1 << 16) / -_STEPS)  # the share that each stored logarithm stands for
 _COUNTS = pa.schema([("part", pa.int32()), ("keys", pa.large_binary()), ("counts", pa.large_binary())])
 _FILES = pa.schema([("part", pa.int32()), ("path", pa.string()), ("size", pa.int64()), ("total", pa.int64())])
 
@@ -47,10 +49,6 @@ def _quantise(share: np.ndarray) -> np.ndarray:
     return np.minimum(np.round(-np.log10(np.maximum(share, 1e-15)) * _STEPS), 65535).astype(np.uint16)
 
 
-def _share(stored: np.ndarray) -> np.ndarray:
-    return 10.0 ** (stored / -_STEPS)
-
-
 @dataclass
 class _Level:
     """One level of the trie. A worker maps one part at a time, so its memory does not grow with the model."""
@@ -68,7 +66,7 @@ class _Level:
             self.opened.clear()
             batch = pa.ipc.open_file(map_file(self.paths[i])).get_batch(0)
             parts = [column[0].as_buffer() for column in batch.columns]
-            sequences = [EliasFano.load(parts[k: k + 4]) for k in range(0, len(parts) - 2, 4)]
+            sequences = [EliasFano.load(parts[k: k + 5]) for k in range(0, len(parts) - 2, 5)]
             self.opened[i] = [*sequences, *parts[-2:]]
         return self.opened[i]
 
@@ -90,6 +88,23 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.repeat(n, texts.n_words + 1)
 
 
+def _token_batches(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Tokens of whole texts, about ``LOOKUP_TOKENS`` at a time: hashes, the text of each, and how many texts."""
+    hashes, owners, held, n = [], [], 0, 0
+    for _, _, texts in chunks(column, CHUNK):
+        own, owner = _tokens(texts)
+        hashes.append(own)
+        owners.append(owner + n)
+        held += len(own)
+        n += len(texts)
+        if held >= LOOKUP_TOKENS:
+            batch = np.concatenate(hashes), np.concatenate(owners), n
+            hashes, owners, held, n = [], [], 0, 0
+            yield batch
+    if n:
+        yield np.concatenate(hashes), np.concatenate(owners), n
+
+
 @dataclass
 class Trie:
     """The levels built so far; ``n_tokens`` and ``n_known`` are the training tokens, all and distinct."""
@@ -110,30 +125,40 @@ class Trie:
             count[at] = np.where(found >= 0, np.frombuffer(counts, np.int64)[np.maximum(found, 0)], 0)
         return number[back], count[back]
 
-    def follow(self, depth: int, parents: np.ndarray, words: np.ndarray):
-        """Number of each n-gram (-1 if unknown), its discounted share, and what its parent leaves over."""
+    def follow(self, depth: int, parents: np.ndarray, words: np.ndarray, chance: np.ndarray | None = None) -> np.ndarray:
+        """Number of each n-gram, -1 if unknown.
+
+        A given ``chance`` of the words after a shorter context becomes that after the parents, in place.
+        """
         level = self.levels[depth]
         # Each distinct pair is looked up once; an unknown word has no pair but its parent's rest.
         keys, back = np.unique(parents * (self.n_known + 1) + words + 1, return_inverse=True)
-        parents, words = np.divmod(keys, self.n_known + 1)
-        words -= 1
+        parents = keys // (self.n_known + 1)
+        words = keys - parents * (self.n_known + 1) - 1
         number, share, rest = np.full(len(keys), -1), np.zeros(len(keys)), np.ones(len(keys))
         for i, at in level.pieces(parents):
             pointers, successors, shares, rests = level.part(i)
-            own = parents[at] - level.bounds[i]
+            # Parents stand in order, so each one's successors are located once for all its pairs.
+            first = np.append(True, parents[at][1:] != parents[at][:-1])
+            pair = np.cumsum(first) - 1
+            own = parents[at][first] - level.bounds[i]
             inside = own < pointers.size - 1  # a part in which nothing follows any parent has no file
             own = np.minimum(own, pointers.size - 2)
             begin, end = pointers.get(own).astype(np.int64), pointers.get(own + 1).astype(np.int64)
             before = np.zeros(len(own), dtype=np.uint64)
             inner = begin > 0
             before[inner] = successors.get(begin[inner] - 1)
-            found = successors.find(before + np.maximum(words[at], 0).astype(np.uint64), begin, end)
-            found[(words[at] < 0) | ~inside] = -1
+            found = successors.find(before[pair] + np.maximum(words[at], 0).astype(np.uint64), begin[pair], end[pair])
+            found[(words[at] < 0) | ~inside[pair]] = -1
             number[at] = np.where(found >= 0, found + level.firsts[i], -1)
-            if successors.size:
-                share[at] = np.where(found >= 0, _share(np.frombuffer(shares, np.uint16)[np.maximum(found, 0)]), 0.0)
-            rest[at] = np.where(inside, _share(np.frombuffer(rests, np.uint16)[own]), 1.0)
-        return number[back], share[back], rest[back]
+            if chance is not None:
+                if successors.size:
+                    share[at] = np.where(found >= 0, _SHARES[np.frombuffer(shares, np.uint16)[np.maximum(found, 0)]], 0.0)
+                rest[at] = np.where(inside, _SHARES[np.frombuffer(rests, np.uint16)[own]], 1.0)[pair]
+        if chance is not None:
+            chance *= rest[back]
+            chance += share[back]
+        return number[back]
 
     def walk(self, owner: np.ndarray, words: np.ndarray, chance: np.ndarray | None = None) -> np.ndarray:
         """For each token the deepest level's n-gram that ends in it, or -1.
@@ -143,11 +168,12 @@ class Trie:
         nodes = words
         for depth in range(1, len(self.levels)):
             context = np.flatnonzero((owner[1:] == owner[:-1]) & (nodes[:-1] >= 0)) + 1
-            number, share, rest = self.follow(depth, nodes[context - 1], words[context])
+            refined = None if chance is None else chance[context]
+            number = self.follow(depth, nodes[context - 1], words[context], refined)
             nodes = np.full(len(words), -1)
             nodes[context] = number
             if chance is not None:
-                chance[context] = share + rest * chance[context]
+                chance[context] = refined
         return nodes
 
 
@@ -175,18 +201,23 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _summed(keys: list, counts: list) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = np.concatenate(keys), np.concatenate(counts).astype(np.int64)
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    """Distinct keys in order with their summed counts. Empties both lists, so that they take no memory meanwhile."""
+    all_keys, all_counts = np.concatenate(keys), np.concatenate(counts)
+    keys.clear()
+    counts.clear()
+    order = np.argsort(all_keys)
+    all_keys, all_counts = all_keys[order], all_counts[order]
+    del order
+    if not len(all_keys):
+        return all_keys, all_counts.astype(np.int64)
+    first = np.flatnonzero(np.append(True, all_keys[1:] != all_keys[:-1]))
+    return all_keys[first], np.add.reduceat(all_counts, first, dtype=np.int64)
 
 
 def _counter(trie: Trie, limits: np.ndarray):
     """Counts the n-grams one longer than the trie holds, with partial sums inside each task."""
 
-    def keys_of(texts: Texts) -> np.ndarray:
-        hashes, owner = _tokens(texts)
+    def keys_of(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
         if not trie.levels:
             return hashes
         words, _ = trie.words(hashes)
@@ -197,10 +228,10 @@ def _counter(trie: Trie, limits: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, held = [], [], 0
         for batch in batches:
-            for _, _, texts in chunks(batch.column(0), CHUNK):
-                own, number = np.unique(keys_of(texts), return_counts=True)
+            for hashes, owner, _ in _token_batches(batch.column(0)):
+                own, number = np.unique(keys_of(hashes, owner), return_counts=True)
                 keys.append(own)
-                counts.append(number)
+                counts.append(number.astype(np.uint32))
                 held += len(own)
                 if held > FLUSH_ROWS:
                     merged = _summed(keys, counts)
@@ -297,11 +328,9 @@ _SCORES = StructType([StructField("n_tokens", LongType()), StructField("n_known"
 def scores(text: pa.Array, trie: Trie) -> pa.Array:
     """Tokens, known tokens, and log10 probability by single words and by the whole model."""
     result = [[] for _ in _SCORES.fields]
-    for _, _, texts in chunks(text, CHUNK):
-        hashes, owner = _tokens(texts)
+    for hashes, owner, n in _token_batches(text):
         words, count = trie.words(hashes)
         chance = (count + 0.5) / (trie.n_tokens + 0.5 * (trie.n_known + 1))
-        n = len(texts)
         result[0].append(np.bincount(owner, minlength=n))
         result[1].append(np.bincount(owner, weights=count > 0, minlength=n).astype(np.int64))
         result[2].append(np.bincount(owner, weights=np.log10(chance), minlength=n))

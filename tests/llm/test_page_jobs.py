@@ -7,6 +7,7 @@ import hashlib
 import html
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -197,3 +198,22 @@ def test_elias_fano_reads_and_finds(top):
     at = coded.find(asked, np.zeros(len(asked), np.int64), np.full(len(asked), len(distinct)))
     known = np.isin(asked, distinct)
     assert (at[~known] == -1).all() and (distinct[at[known]] == asked[known]).all()
+
+
+def test_elias_fano_finds_within_a_long_run():
+    values = np.concatenate([[3], 10**6 + np.arange(500), [10**9]]).astype(np.uint64)
+    coded = EliasFano.encode(values)
+    asked = np.append(values, np.array([0, 999_999, 1_000_500, 1 << 50], np.uint64))
+    at = coded.find(asked, np.zeros(len(asked), np.int64), np.full(len(asked), len(values)))
+    assert at.tolist() == [*range(len(values)), -1, -1, -1, -1]
+
+
+def test_elias_fano_lookup_takes_no_pass_over_the_sequence():
+    coded = EliasFano.encode(np.arange(1_000_000, dtype=np.uint64) * np.uint64(7))
+    one = np.array([500_000])
+    tracemalloc.start()
+    try:
+        assert coded.get(one) == 3_500_000 and coded.find(coded.get(one), one * 0, one * 2) == one
+        assert tracemalloc.get_traced_memory()[1] < 20_000
+    finally:
+        tracemalloc.stop()

@@ -269,6 +269,16 @@ def test_language_model_knows_what_it_saw_once(spark):
     assert scores[0] > scores[1] + 2
 
 
+def test_language_model_reads_its_files_once_for_many_texts(spark, monkeypatch):
+    trie = language_model.train(spark.createDataFrame([("one two three",)], "text string"))
+    read = []
+    part = language_model._Level.part
+    monkeypatch.setattr(language_model._Level, "part", lambda level, i: read.append((id(level), i)) or part(level, i))
+    scores = language_model.scores(pa.array(["one two three" + " " * 600_000] * 4), trie)
+    assert len(set(scores.field("score").to_pylist())) == 1
+    assert len(read) == len(set(read))
+
+
 def test_language_model_without_training_texts(spark, empty_docs):
     trie = language_model.train(empty_docs.select("text"))
     assert trie.n_tokens == 0 and len(trie.levels) == 1
