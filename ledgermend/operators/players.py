player_balance_at_debit: cut only the busiest players' time lines into hours

Symptom: the balance before each debit shuffled far more than it read. Over 0.07 GB of ledger tables it wrote 190 MB and read 218 MB.
Evidence: 70 MB of that was the hourly balances: nearly every question had an hour of its own, so the sums were as many rows as the questions, shuffled three times, and the questions were joined to their hands once more for them.
Fix: only the 1000 players with the most rows, a list that stays that small at any size, are cut into hours. Everyone else's line is added up whole after one shuffle, which now carries one amount with its type instead of four sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 623 -> 417 s, shuffle 2.12 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.28 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 520 -> 236 MB; at 6 GB of input CPU 1862 -> 1426 s, shuffle 12.87 -> 7.91 GB, spill 0.30 -> 0.00 GB, read 1.49 -> 1.69 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1174 -> 906 MB; with hot keys, at 1 GB of input CPU 491 -> 453 s, shuffle 1.93 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.28 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 554 -> 236 MB.

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgermend.config import DEBIT
 from ledgermend.operators.versions import distinct_entries
-from ledgermend.schemas import MONEY_SUM
+from ledgermend.schemas import MONEY, MONEY_SUM
 
 BALANCE_TYPES = {"deposit_amount": "DEPOSIT", "win_amount": "WIN", "promo_amount": "PROMO"}
+BUSY_PLAYERS = 1000  # anyone else has at most a thousandth of all rows
 SKETCH_BITS = 14  # 2^14 registers: a standard error of 0.8 %, so 5 % is out of reach in practice
 
 
@@ -26,37 +27,50 @@ def debits_with_players(current: DataFrame, users: DataFrame) -> DataFrame:
     return debits.join(seats, "hand_id").select("transaction_id", "hand_id", "debited_at", "user_id")
 
 
-def balance_before(questions: DataFrame, entries: DataFrame, coin_type: str = "CASH") -> DataFrame:
+def busiest_players(rows: DataFrame, players: int) -> DataFrame:
+    """The ``players`` user_id with the most rows. Ties go by id, so the same rows always give the same players."""
+    return rows.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").limit(players).select("user_id")
+
+
+def balance_before(
+    questions: DataFrame, entries: DataFrame, coin_type: str = "CASH", busy_players: int = BUSY_PLAYERS
+) -> DataFrame:
     """``questions`` (with user_id and debited_at) with the player's balance from entries made strictly before.
 
-    Entries and questions are laid on one time line per player, cut into hours. An hour's opening balance comes from
-    the hourly sums, and only the entries of the same hour are added one by one. So a player with a third of all
-    entries is spread over as many groups as there are hours.
+    Entries and questions are laid on one time line per player and added up along it. Only the lines of the busiest
+    players are cut into hours, whose opening balances come from the hourly sums. So a player with a third of all
+    entries is spread over as many groups as there are hours, and everyone else's rows are shuffled once.
     """
-    amounts = ["total_amount", *BALANCE_TYPES]
     booked = distinct_entries(entries.where(F.col("coin_type") == coin_type)).select(
-        "user_id", F.col("created_date").alias("at"), F.lit(1).alias("order"), F.lit(None).cast(
-            questions.select(F.struct("*")).schema[0].dataType).alias("question"),
-        F.col("amount").cast(MONEY_SUM).alias("total_amount"),
-        *[F.when(F.col("balance_type") == kind, F.col("amount")).cast(MONEY_SUM).alias(name) for name, kind in BALANCE_TYPES.items()],
-        F.col("created_date").alias("last_entry_at"))
-    # A question sorts before entries of the same moment, which do not count.
-    asked = questions.select(
-        "user_id", F.col("debited_at").alias("at"), F.lit(0).alias("order"), F.struct("*").alias("question"),
-        *[F.lit(None).cast(MONEY_SUM).alias(a) for a in amounts], F.lit(None).cast("timestamp_ntz").alias("last_entry_at"))
-    line = booked.unionByName(asked).withColumn(
-        "hour", F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01 00:00:00', at)"))
-
-    def running(window) -> list[Column]:
-        return [*[F.sum(a).over(window).alias(a) for a in amounts], F.max("last_entry_at").over(window).alias("last_entry_at")]
-
-    hours = line.groupBy("user_id", "hour").agg(*[F.sum(a).alias(a) for a in amounts], F.max("last_entry_at").alias("last_entry_at"))
+        "user_id", F.col("created_date").alias("at"), F.lit(None).cast(
+            questions.select(F.struct("*")).schema[0].dataType).alias("question"), "balance_type", "amount")
+    asked = questions.where("user_id IS NOT NULL AND debited_at IS NOT NULL").select(
+        "user_id", F.col("debited_at").alias("at"), F.struct("*").alias("question"),
+        F.lit(None).cast("string").alias("balance_type"), F.lit(None).cast(MONEY).alias("amount"))
+    line = booked.unionByName(asked)
+    busy = F.broadcast(busiest_players(line, busy_players))
+    hour = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01 00:00:00', at)")
+    amounts = {
+        "total_amount": F.sum("amount"),
+        **{name: F.sum(F.when(F.col("balance_type") == kind, F.col("amount"))) for name, kind in BALANCE_TYPES.items()}}
+    last_entry_at = F.max(F.when(F.col("question").isNull(), F.col("at")))
+
+    hours = line.join(busy, "user_id", "left_semi").groupBy("user_id", hour.alias("hour")).agg(
+        *[total.alias(a) for a, total in amounts.items()], last_entry_at.alias("last_entry_at"))
     before = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    opening = hours.select("user_id", "hour", F.struct(*running(before)).alias("opening"))
-    inside = Window.partitionBy("user_id", "hour").orderBy("at", "order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = line.select("user_id", "hour", "question", F.struct(*running(inside)).alias("inside")).where("question IS NOT NULL")
+    opening = hours.select("user_id", "hour", F.struct(
+        *[F.sum(a).over(before).alias(a) for a in amounts],
+        F.max("last_entry_at").over(before).alias("last_entry_at")).alias("opening"))
+
+    # Without an hour, a line stays whole. A question sorts before entries of the same moment, which do not count.
+    cut = line.join(busy.withColumn("busy", F.lit(True)), "user_id", "left").withColumn("hour", F.when(F.col("busy"), hour))
+    inside = Window.partitionBy("user_id", "hour").orderBy("at", F.col("question").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = cut.select("user_id", "hour", "question", F.struct(
+        *[total.over(inside).alias(a) for a, total in amounts.items()],
+        last_entry_at.over(inside).alias("last_entry_at")).alias("inside")).where("question IS NOT NULL")
     zero = F.lit(0).cast(MONEY_SUM)
-    return found.join(opening, ["user_id", "hour"]).select(
+    return found.join(opening, ["user_id", "hour"], "left").select(
         "question.*",
         *[(F.coalesce(f"opening.{a}", zero) + F.coalesce(f"inside.{a}", zero)).cast(MONEY_SUM).alias(a) for a in amounts],
         F.coalesce("inside.last_entry_at", "opening.last_entry_at").alias("last_entry_at"))

@@ -99,6 +99,26 @@ def test_a_busy_players_entries_are_spread_and_ties_do_not_count(spark):
     assert "hashpartitioning(user_id" in found._jdf.queryExecution().toString()
 
 
+def test_only_the_busiest_players_time_lines_are_cut(spark):
+    # Made-up entries and questions: entry or question id, player, minute. Entry 3 is stored twice, entry 5 has no time.
+    moment = "timestamp_ntz'2025-05-01 00:00:00' + make_dt_interval(0, 0, minute)"
+    entries = spark.createDataFrame(
+        [(1, 1, 10), (2, 1, 70), (3, 1, 200), (3, 1, 200), (4, 2, 30), (5, 2, None), (6, 3, 500), (7, None, 1)],
+        "entry_id long, user_id long, minute int").selectExpr(
+        "entry_id", "user_id", "'CASH' AS coin_type", "if(entry_id = 2, 'WIN', 'OTHER') AS balance_type",
+        "cast(entry_id AS decimal(18,2)) AS amount", f"{moment} AS created_date")
+    asked = spark.createDataFrame(
+        [(1, 1, 70), (2, 1, 71), (3, 1, 900), (3, 1, 900), (4, 2, 30), (5, 2, 31), (6, 3, 500), (7, 4, 9), (8, None, 9), (9, 1, None)],
+        "id long, user_id long, minute int").selectExpr("id", "user_id", f"{moment} AS debited_at")
+    minute = "timestampdiff(MINUTE, timestamp_ntz'2025-05-01 00:00:00', last_entry_at)"
+    for busy in (0, 1, 1000):
+        found = players.balance_before(asked, entries, busy_players=busy)
+        assert sorted(map(tuple, found.selectExpr("id", "int(total_amount)", "int(win_amount)", minute).collect()), key=str) == [
+            (1, 1, 0, 10), (2, 3, 2, 70), (3, 6, 2, 200), (3, 6, 2, 200), (4, 5, 0, None), (5, 9, 0, 30), (6, 0, 0, None), (7, 0, 0, None)]
+    # The hourly sums, shuffled a second time, take in the busiest players only.
+    assert "Join LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_rolling_players_are_within_the_error_for_any_range(spark, sf001):
     seats = defaultdict(set)
     for r in Ledger(spark, sf001).hand_users.select(F.to_date("started").alias("d"), "user_id").distinct().collect():
