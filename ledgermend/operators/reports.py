@@ -182,19 +182,29 @@ def top_open_tables(rollup: DataFrame, k: int = 10) -> DataFrame:
 
 
 def daily_ledger_summary(log_current: DataFrame) -> DataFrame:
-    """Rows, distinct ids and amount per (day, type), per day, and overall (one rollup)."""
-    rolled = log_current.rollup(
-        F.to_date("created_date").alias("day"), F.col("transaction_type_id")
-    ).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("transaction_id").alias("ids"),
-        money_sum(F.col("transaction_amount")).alias("amount"),
-        F.grouping_id().alias("_g"),
-    )
-    level = F.when(F.col("_g") == 0, "type").when(F.col("_g") == 1, "day").otherwise("all")
-    return rolled.select(
-        level.alias("level"), "day", F.col("transaction_type_id").cast("int"), "rows", "ids", "amount"
-    )
+    """Rows, distinct ids and amount per (day, type), per day, and overall.
+
+    An id is counted once at each level: at the first of its types on a day, and at the first of its days. So all
+    three levels are sums over the same few rows per id, and no row is repeated for each level.
+    """
+    per_id = log_current.groupBy("transaction_id", F.to_date("created_date").alias("day"), "transaction_type_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("transaction_amount").alias("amount"))
+    types = Window.partitionBy("transaction_id", "day").orderBy("transaction_type_id")
+    days = Window.partitionBy("transaction_id").orderBy("day", "transaction_type_id")
+    known = F.col("transaction_id").isNotNull()
+    counted = per_id.select(
+        "day", "transaction_type_id", "rows", "amount", known.alias("of_type"),
+        (known & (F.row_number().over(types) == 1)).alias("of_day"), (known & (F.row_number().over(days) == 1)).alias("of_all"))
+    per_type = counted.groupBy("day", "transaction_type_id").agg(
+        F.sum("rows").alias("rows"), F.sum("amount").alias("amount"),
+        *[F.count_if(level).alias(level) for level in ("of_type", "of_day", "of_all")])
+    level = F.grouping_id()
+    return per_type.rollup("day", "transaction_type_id").agg(
+        F.when(level == 0, "type").when(level == 1, "day").otherwise("all").alias("level"),
+        F.sum("rows").alias("rows"),
+        F.when(level == 0, F.sum("of_type")).when(level == 1, F.sum("of_day")).otherwise(F.sum("of_all")).alias("ids"),
+        money_sum(F.col("amount")).alias("amount"),
+    ).select("level", "day", F.col("transaction_type_id").cast("int"), "rows", "ids", "amount")
 
 
 # --- players and wallets -------------------------------------------------------------------------

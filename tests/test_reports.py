@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from ledgermend.operators.reports import daily_ledger_summary
 from ledgermend.plans import exports
 from ledgermend.plans import reports as R
 from tests.compare import assert_same_rows, spark_rows
@@ -94,3 +95,21 @@ def test_control_audit_has_seven_lines(spark, sf001):
     }
     assert {name: r["violations"] for name, r in rows.items()} == {name: c(spark, sf001).count() for name, c in checks.items()}
     assert all(r["violations"] <= r["checked"] for r in rows.values())
+
+
+def test_daily_summary_counts_each_id_once_per_level(spark):
+    # Made-up rows: transaction, type, day, amount. Ids come back on other days and types; each column is null once.
+    log = spark.createDataFrame(
+        [("a", 176, 1, 5), ("a", 175, 1, 5), ("a", 175, 2, 1), ("a", 175, 2, 1), (None, 176, 1, 2), ("b", None, 2, None), ("b", 176, None, 3)],
+        "transaction_id string, transaction_type_id int, day int, amount int").selectExpr(
+        "transaction_id", "transaction_type_id", "cast(amount AS decimal(18,2)) AS transaction_amount",
+        "timestamp_ntz'2025-04-30 10:00:00' + make_dt_interval(day) AS created_date")
+    found = daily_ledger_summary(log)
+    assert sorted(map(tuple, found.selectExpr("level", "day(day)", "transaction_type_id", "rows", "ids", "int(amount)").collect()), key=str) == [
+        ("all", None, None, 7, 2, 17), ("day", 1, None, 3, 1, 12), ("day", 2, None, 3, 2, 2), ("day", None, None, 1, 1, 3),
+        ("type", 1, 175, 1, 1, 5), ("type", 1, 176, 2, 1, 7), ("type", 2, 175, 2, 1, 2), ("type", 2, None, 1, 1, 0),
+        ("type", None, 176, 1, 1, 3)]
+    assert daily_ledger_summary(log.limit(0)).collect() == []
+    # Rows are repeated for the levels only once they are summed, not before they are shuffled.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Expand"):]
