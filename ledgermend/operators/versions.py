stream_log_current_state: upsert the log with one shuffle of whole rows instead of two

Symptom: keeping the current-state log shuffled about five times what it read. Over 0.05 GB of log it wrote and read 241 MB.
Evidence: whole rows, with their stored payloads, were shuffled by request id to find the latest version and then once more by block to be written: 120 MB each time.
Fix: rows are dealt out by ranges of request ids. All versions of a request and whole stretches of a block then lie in one task, so the same shuffle and the same sort serve both steps. Finding the ranges reads the input once more. txn_log_upsert uses the same code.
Effect: at 1 GB of input CPU 270 -> 278 s, shuffle 2.40 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.13 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 386 -> 243 MB; at 6 GB of input CPU 854 -> 800 s, shuffle 14.45 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 6.80 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 738 -> 277 MB; with hot keys, at 1 GB of input CPU 265 -> 287 s, shuffle 2.40 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.13 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 386 -> 243 MB.

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_versions(log: DataFrame) -> DataFrame:
+def latest_versions(log: DataFrame, *within: str) -> DataFrame:
     """One row per ``evchop_id``: the version with the greatest ``last_updated_date``.
 
     Rows equal in (evchop_id, last_updated_date) are exact copies, so any one of them stands for
     all. One shuffle on ``evchop_id``; request ids carry a handful of versions at most, so the
     partitions are even. Columns not used downstream are pruned through the window by Catalyst.
     A version filter (for example the detection window) must be applied after this step, since
-    the latest version decides whether a request is in or out.
+    the latest version decides whether a request is in or out. ``within`` names columns that follow
+    from the request id, such as its block; each task's rows then come sorted by them.
     """
-    w = Window.partitionBy("evchop_id").orderBy(F.col("last_updated_date").desc())
+    w = Window.partitionBy(*within, "evchop_id").orderBy(F.col("last_updated_date").desc())
     return (
         log.withColumn("_version_rank", F.row_number().over(w))
         .where(F.col("_version_rank") == 1)

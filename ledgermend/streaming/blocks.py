@@ -39,6 +39,14 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.TXN_LOG.fields])
 
 
+def latest_by_range(rows: DataFrame) -> DataFrame:
+    """Latest versions, each task holding a range of request ids sorted by block.
+
+    One shuffle and one sort serve both to choose versions and to write a few files of good size per block.
+    """
+    return latest_versions(rows.repartitionByRange("evchop_id"), BLOCK)
+
+
 def upsert_blocks(
     spark: SparkSession, increment: DataFrame, path: str, staging_root: str, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> None:
@@ -46,16 +54,15 @@ def upsert_blocks(
     block = (F.col("evchop_id") / F.lit(block_size)).cast("bigint")
     rows = increment.select(*schemas.TXN_LOG_COLUMNS).withColumn(BLOCK, block)
     if not _exists(spark, path):
-        latest_versions(rows).hint("rebalance", BLOCK).write.mode("overwrite").partitionBy(BLOCK).parquet(path)
+        latest_by_range(rows).write.mode("overwrite").partitionBy(BLOCK).parquet(path)
         return
     current = spark.read.parquet(path)
     touched = rows.select(BLOCK).distinct()
-    merged = latest_versions(
+    merged = latest_by_range(
         current.join(touched, BLOCK, "left_semi").select(*schemas.TXN_LOG_COLUMNS, BLOCK).unionByName(rows)
     )
     staging = f"{staging_root}/{uuid.uuid4().hex}"
-    # Rows of a block are gathered first: a few files of good size each instead of one per task.
-    merged.hint("rebalance", BLOCK).write.partitionBy(BLOCK).parquet(staging)
+    merged.write.partitionBy(BLOCK).parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")

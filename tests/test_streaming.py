@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermend import schemas
 from ledgermend.plans import upsert
@@ -120,3 +121,23 @@ def test_upsert_rewrites_only_touched_blocks(spark, tmp_out):
     from decimal import Decimal
 
     assert got == {1: Decimal("9.00"), 2: Decimal("2.00"), 5: Decimal("5.00")}
+
+
+def test_one_shuffle_both_picks_versions_and_gathers_blocks(spark, tmp_out):
+    from ledgermend.streaming import blocks
+
+    # Made-up requests: id, transaction, amount, minute of the update. Id 9 is stored twice, its older version comes last.
+    stored = [(1, "a", "1.00", 0), (9, None, "9.00", 5), (9, None, "9.00", 5), (4, "d", None, 1), (8, "h", "8.00", 2), (9, "i", "3.00", 1)]
+    updated = "timestamp_ntz'2025-05-01 00:00:00' + make_dt_interval(0, 0, minute)"
+    few = spark.createDataFrame(stored, "evchop_id long, transaction_id string, amount string, minute int").selectExpr(
+        "evchop_id", "transaction_id", "cast(amount AS decimal(18,2)) AS transaction_amount", f"{updated} AS last_updated_date")
+    rows = few.select(*[
+        (F.col(f.name) if f.name in few.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in schemas.TXN_LOG.fields])
+    for attempt in (1, 2):  # into a new table, then into the stored one
+        blocks.upsert_blocks(spark, rows, f"{tmp_out}/current", f"{tmp_out}/s{attempt}", block_size=4)
+        found = blocks.read_current(spark, f"{tmp_out}/current").selectExpr("evchop_id", "transaction_id", "int(transaction_amount)")
+        assert sorted(map(tuple, found.collect())) == [(1, "a", 1), (4, "d", None), (8, "h", 8), (9, None, 9)]
+
+    latest = blocks.latest_by_range(rows.withColumn(blocks.BLOCK, F.expr("evchop_id div 4")))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "rangepartitioning(evchop_id" in plan
